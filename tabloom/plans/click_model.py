@@ -110,7 +110,7 @@ def click_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importances(spark, model, test)
 
 
-def click_workflow(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
+def run_click_job(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
     """The click job end to end over a raw impressions table.
 
     Stages the raw rows as Parquet (replacing earlier output), writes the
@@ -141,8 +141,9 @@ def click_workflow(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFr
         "test_rows", "auc", "accuracy")
 
 
-def click_workflow_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return click_workflow(spark, impressions(spark, tables_dir),
+def click_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click job over the impressions table of ``tables_dir``."""
+    return run_click_job(spark, impressions(spark, tables_dir),
                           work_path(spark, "click_job", fresh=True))
 
 
