@@ -41,10 +41,15 @@ def distinct_profile(df: DataFrame, columns: list[tuple[str, str]] | None = None
 
 
 def approx_distinct_profile(df: DataFrame, columns: list[tuple[str, str]] | None = None,
-                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column: one scan, no shuffle of values."""
+                            lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct estimates per column: one scan, no shuffle of values.
+
+    Uses DataSketches HLL sketches (2^lg_k buckets, about 0.8% relative error
+    at lg_k=14).  Each task keeps one compact binary sketch per column and the
+    sketches merge, so the cost is one pass whatever the cardinality.
+    """
     columns = columns or profile_columns(df)
-    counts = df.agg(*[F.approx_count_distinct(F.col(name), rsd).alias(name)
+    counts = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(name), lg_k)).alias(name)
                       for name, _ in columns])
     return _long_table(counts, columns, "approx_distinct")
 
