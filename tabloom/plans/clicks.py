@@ -78,8 +78,25 @@ def impressions_approx_distinct_profile(spark: SparkSession, tables_dir: str) ->
 
 
 def chosen_features(df: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """Columns (hr included) with at most ``max_categories`` values, by slot."""
-    return profile.low_cardinality(distinct_profile_of(df), max_categories, exclude=[LABEL])
+    """Columns (hr included) with at most ``max_categories`` values, by slot.
+
+    A one-pass sketch screens out columns far above the limit (device ids,
+    IPs, domains), so the exact distinct count, which shuffles every distinct
+    value, only runs on the columns near or below it.  The screen keeps any
+    column whose estimate is within twice the limit plus a margin, far wider
+    than the sketch's error, so the kept set equals the exact rule's.
+    """
+    df = with_hour_of_day(df)
+    columns = [(c, k) for c, k in profile.profile_columns(df) if c != LABEL]
+    estimates = profile.approx_distinct_profile(df, columns).collect()
+    screen = 2 * max_categories + 10
+    near = {r["column_name"] for r in estimates if r["approx_distinct"] <= screen}
+    candidates = [(c, k) for c, k in columns if c in near]
+    if not candidates:
+        return profile.low_cardinality(
+            profile.distinct_profile(df, columns).limit(0), max_categories)
+    exact = profile.distinct_profile(df, candidates)
+    return profile.low_cardinality(exact, max_categories, exclude=[LABEL])
 
 
 def chosen_feature_names(df: DataFrame, max_categories: int = MAX_CATEGORIES) -> list[str]:
