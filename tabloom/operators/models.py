@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 from tabloom.operators.split import key_hash
 
 
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """Give an MLlib fit at least one partition per core.
+
+    Tree and linear learners run one task per input partition in every pass,
+    so a small input read as one or two row groups would use one or two
+    cores.  Large inputs already have more partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def class_probability(col: str = "probability", index: int = 1) -> Column:
     """Probability of class ``index`` from an MLlib probability vector."""
     return vector_to_array(F.col(col))[index]

@@ -71,7 +71,10 @@ def exact_split(df: DataFrame, test_fraction: float = 0.3, seed: int = 42,
     cols = df.columns
     keyed = df.select("*", key_hash(seed, *cols).alias("_h1"),
                       key_hash(seed + 1, *cols).alias("_h2"))
-    groups = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct row, a fraction of the input's size: written once to
+    # the shared checkpoint folder so the order statistics below reuse it
+    # instead of recomputing the input, and a lost executor cannot force that.
+    groups = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     n = groups.agg(F.sum("_n")).first()[0] or 0
     k = int(math.ceil(test_fraction * n - 1e-9))
     is_test = F.lit(False)

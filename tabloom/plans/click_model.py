@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tabloom.operators.encode import code_columns, feature_name, frequency_indexer
 from tabloom.operators.metrics import accuracy, exact_auc
 from tabloom.operators.models import (class_probability, importance_table, load_pipeline,
-                                      model_location, path_exists, save_model, slot_names)
+                                      model_location, path_exists, save_model, slot_names,
+                                      spread_for_training)
 from tabloom.operators.split import split_by_key
 from tabloom.plans.clicks import LABEL, SEED, chosen_feature_names, impressions, with_hour_of_day
 from tabloom.session import work_path
@@ -48,7 +49,7 @@ def fit_click_model(train: DataFrame, features: list[str], trees: int = TREES,
     assembler = VectorAssembler(inputCols=code_columns(features), outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees,
                         maxDepth=depth, maxBins=bins, seed=seed)
-    training = with_label(assembler.transform(indexer.transform(staged))).persist()
+    training = spread_for_training(with_label(assembler.transform(indexer.transform(staged)))).persist()
     try:
         model = gbt.fit(training)
     finally:

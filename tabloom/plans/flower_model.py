@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.metrics import accuracy
-from tabloom.operators.models import max_probability
+from tabloom.operators.models import max_probability, spread_for_training
 from tabloom.operators.split import exact_split, split_by_key
 from tabloom.plans.flowers import KEY, MEASUREMENTS, SEED, complete_rows, specimens
 
@@ -25,7 +25,7 @@ def fit_multinomial(train: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features")
     lr = LogisticRegression(family="multinomial", elasticNetParam=ELASTIC_NET, regParam=REG,
                             maxIter=ITERATIONS, standardization=True)
-    train = train.persist()
+    train = spread_for_training(train).persist()
     try:
         model = Pipeline(stages=[indexer, assembler, lr]).fit(train)
     finally:
