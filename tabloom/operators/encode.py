@@ -47,10 +47,3 @@ def frequency_indexer(columns: Sequence[str], order: str = "frequencyDesc") -> S
     """One indexer for all columns; nulls and unseen values share code k."""
     return StringIndexer(inputCols=list(columns), outputCols=code_columns(columns),
                          stringOrderType=order, handleInvalid="keep")
-
-
-def feature_name(slot_name: str) -> str:
-    """The source column of an indexed slot name."""
-    if slot_name.endswith(CODE_SUFFIX):
-        return slot_name[: -len(CODE_SUFFIX)]
-    return slot_name

@@ -8,6 +8,7 @@ driver; scores and metrics stay DataFrames.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Sequence
 
@@ -19,17 +20,23 @@ from pyspark.sql import functions as F
 from tabloom.operators.split import key_hash
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give an MLlib fit at least one partition per core.
+def spread_for_training(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Give an MLlib fit about one partition per ``rows_per_partition`` rows,
+    up to one per core.
 
-    Tree and linear learners run one task per input partition in every pass,
-    so a small input read as one or two row groups would use one or two
-    cores.  Large inputs already have more partitions and are left alone.
+    Tree and linear learners run one task per input partition in every pass:
+    a large input read as a few row groups would leave cores idle, while
+    splitting a tiny input only adds scheduling overhead, which matters when
+    several fits run at once during tuning.  Inputs that already have enough
+    partitions are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    rows = df.count()
+    wanted = min(cores, max(1, -(-rows // rows_per_partition)))
+    return df.repartition(wanted) if wanted > current else df
 
 
 def class_probability(col: str = "probability", index: int = 1) -> Column:
@@ -47,27 +54,37 @@ def fold_column(key_cols: Sequence[str], folds: int = 3, seed: int = 7) -> Colum
     return F.pmod(key_hash(seed, *key_cols), F.lit(folds)).cast("int")
 
 
-def slot_names(df: DataFrame, features_col: str = "features") -> list[tuple[int, str]]:
-    """(slot, name) for every slot of an assembled vector, from its metadata.
+_SLOT = "array<struct<idx:int,name:string>>"
+ML_ATTR_SCHEMA = f"struct<attrs:struct<nominal:{_SLOT},numeric:{_SLOT},binary:{_SLOT}>>"
 
-    Reads nominal, numeric and binary attributes alike.
-    """
-    meta = df.schema[features_col].metadata.get("ml_attr", {})
-    out = []
-    for kind in ("nominal", "numeric", "binary"):
-        for attr in meta.get("attrs", {}).get(kind, []):
-            out.append((int(attr["idx"]), attr.get("name", f"slot_{attr['idx']}")))
-    return sorted(out)
-
-
-def importance_table(spark: SparkSession, names: list[tuple[int, str]], importances) -> DataFrame:
-    """Join slot names to importances by slot and rank them (1 = most important)."""
-    name_df = spark.createDataFrame(names, "slot int, feature string")
-    imp_df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(importances.toArray())],
-                                   "slot int, importance double")
+
+def slot_table(df: DataFrame, features_col: str = "features") -> DataFrame:
+    """(slot, name) for every slot of an assembled vector, parsed from the
+    column's ``ml_attr`` metadata JSON; nominal, numeric and binary slots alike."""
+    spark = df.sparkSession
+    meta = json.dumps(df.schema[features_col].metadata.get("ml_attr", {}))
+    parsed = spark.createDataFrame([(meta,)], "meta string").select(
+        F.from_json("meta", ML_ATTR_SCHEMA).alias("m"))
+    kinds = [parsed.select(F.explode(f"m.attrs.{kind}").alias("a"))
+             for kind in ("nominal", "numeric", "binary")]
+    slots = kinds[0].unionByName(kinds[1]).unionByName(kinds[2])
+    return slots.select(F.col("a.idx").alias("slot"), F.col("a.name").alias("name"))
+
+
+def vector_rows(spark: SparkSession, vector, value_col: str = "value") -> DataFrame:
+    """(slot, value) rows of a model vector, counting slots from 0."""
+    one = spark.createDataFrame([(vector,)], ["v"])
+    return one.select(F.posexplode(vector_to_array("v")).alias("slot", value_col)).select(
+        F.col("slot").cast("int").alias("slot"), value_col)
+
+
+def importance_table(slots: DataFrame, importances: DataFrame) -> DataFrame:
+    """Join slot names to importances by slot and rank them (1 = most important,
+    ties by slot)."""
     w = Window.orderBy(F.desc("importance"), F.asc("slot"))
-    return name_df.join(imp_df, "slot", "inner").select(
-        "slot", "feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
+    return slots.join(importances, "slot", "inner").select(
+        "slot", F.col("name").alias("feature"), "importance",
+        F.row_number().over(w).cast("int").alias("rank"))
 
 
 def save_model(model, path: str) -> str:

@@ -15,11 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.operators.encode import code_columns, feature_name, frequency_indexer
+from tabloom.operators.encode import CODE_SUFFIX, code_columns, frequency_indexer
 from tabloom.operators.metrics import accuracy, exact_auc
 from tabloom.operators.models import (class_probability, importance_table, load_pipeline,
-                                      model_location, path_exists, save_model, slot_names,
-                                      spread_for_training)
+                                      model_location, path_exists, save_model, slot_table,
+                                      spread_for_training, vector_rows)
 from tabloom.operators.split import split_by_key
 from tabloom.plans.clicks import LABEL, SEED, chosen_feature_names, impressions, with_hour_of_day
 from tabloom.session import work_path
@@ -101,8 +101,10 @@ def click_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def importances(spark: SparkSession, model: PipelineModel, sample: DataFrame) -> DataFrame:
     """Importance per slot, slot names read from the assembled vector's metadata."""
     featurised = PipelineModel(stages=model.stages[:-1]).transform(sample)
-    names = [(slot, feature_name(name)) for slot, name in slot_names(featurised)]
-    return importance_table(spark, names, model.stages[-1].featureImportances)
+    slots = slot_table(featurised).withColumn(
+        "name", F.regexp_replace("name", f"{CODE_SUFFIX}$", ""))
+    weights = vector_rows(spark, model.stages[-1].featureImportances, "importance")
+    return importance_table(slots, weights)
 
 
 def click_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from tabloom.operators.metrics import accuracy
 from tabloom.operators.models import max_probability, spread_for_training
 from tabloom.operators.split import exact_split, split_by_key
 from tabloom.plans.flowers import KEY, MEASUREMENTS, SEED, complete_rows, specimens
+from tabloom.sources.delimited import read_named
+from tabloom.sources.schemas import SPECIMEN_SCHEMA
 
 ELASTIC_NET = 0.2
 REG = 0.0
@@ -94,7 +96,12 @@ def flower_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(KEY, "species", "predicted")
 
 
-def multiclass_workflow(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
+def multiclass_workflow(spark: SparkSession, csv_path: str, work_dir: str) -> DataFrame:
+    """The flower job over headerless measurement lines, named on read."""
+    return run_flower_job(spark, read_named(spark, csv_path, SPECIMEN_SCHEMA), work_dir)
+
+
+def run_flower_job(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
     """The flower job over a named measurement table.
 
     Counts and leaves out rows with a null species or measurement, splits by
