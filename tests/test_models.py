@@ -112,3 +112,19 @@ def test_quality_at_larger_scale(spark):
     assert exact_auc(ch, "probability", "churn").first().auc >= 0.6
     rul = rul_model.rul_evaluation(spark, sf).first()
     assert rul.engines >= 100 and rul.rmse < rul.baseline_rmse
+
+
+def test_prefix_scores_equal_shorter_fits(spark, sf0001):
+    from tabloom.plans import engines
+    train = rul_model.training_rows(engines.history(spark, sf0001))
+    long_fit = rul_model.fit(train, trees=12, depth=3, step=0.2)
+    short_fit = rul_model.fit(train, trees=4, depth=3, step=0.2)
+    got = rul_model.prefix_rmse(long_fit, train, [4, 12])
+    want_short = rul_model.evaluate(
+        short_fit.transform(train).select("id", "prediction", F.col("RUL").alias("truth")),
+        0.0).first().rmse
+    want_long = rul_model.evaluate(
+        long_fit.transform(train).select("id", "prediction", F.col("RUL").alias("truth")),
+        0.0).first().rmse
+    assert got[4] == pytest.approx(want_short, rel=1e-12)
+    assert got[12] == pytest.approx(want_long, rel=1e-12)
