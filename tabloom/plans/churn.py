@@ -116,6 +116,15 @@ def monthly_churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                      F.col("subscribers")))
 
 
+def churn_tenure_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate by tenure month over cleaned snapshots: the survival view of
+    the subscriber table (null tenures count as 0 after cleaning)."""
+    cleaned = clean(subscribers(spark, tables_dir))
+    agg = cleaned.groupBy("tenure_months").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(LABEL).cast("long").alias("churners"))
+    return agg.withColumn("churn_rate", F.col("churners") / F.col("rows"))
+
+
 # DuckDB statements over the same tables, used by the tests.
 _NUMERIC = ["customerid", "paperless", "tenure_months", "monthly_charge", "total_charges",
             "data_gb", "voice_minutes", "support_calls", "late_payments", "churn"]
@@ -170,3 +179,9 @@ SELECT year, month, count(DISTINCT customerid) AS subscribers, count(*) AS rows,
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / count(DISTINCT customerid) AS churn_rate
 FROM (SELECT DISTINCT * FROM subscribers) GROUP BY year, month
 """
+
+CHURN_TENURE_CURVE_SQL = f"""
+SELECT tenure_months, count(*) AS rows, CAST(sum(churn) AS BIGINT) AS churners,
+       CAST(sum(churn) AS DOUBLE) / count(*) AS churn_rate
+FROM ({CHURN_CLEAN_SQL}) GROUP BY tenure_months
+"""

@@ -64,6 +64,18 @@ def ctr_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               F.col("hour_count")))
 
 
+def click_rate_by_position_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-way click-rate table: banner position by hour of day.
+
+    Shows whether position effects change through the day; nulls of either
+    key form their own groups and every row counts.
+    """
+    df = with_hour_of_day(impressions(spark, tables_dir))
+    agg = df.groupBy("banner_pos", "hr").agg(F.count(F.lit(1)).alias("impressions"),
+                                             F.sum(LABEL).cast("long").alias("clicks"))
+    return agg.withColumn("ctr", F.col("clicks") / F.col("impressions"))
+
+
 def distinct_profile_of(df: DataFrame) -> DataFrame:
     return profile.distinct_profile(with_hour_of_day(df))
 
@@ -295,3 +307,9 @@ SELECT make_date(2000 + CAST(substr(CAST(hour AS VARCHAR), 1, 2) AS INTEGER),
        count(DISTINCT device_id) AS devices, count(DISTINCT site_id) AS sites
 FROM ad_impressions WHERE {VALID_HOUR_SQL} GROUP BY 1
 """
+
+CLICK_RATE_BY_POSITION_AND_HOUR_SQL = f"""
+SELECT banner_pos, hr, count(*) AS impressions, CAST(sum(click) AS BIGINT) AS clicks,
+       CAST(sum(click) AS DOUBLE) / count(*) AS ctr
+FROM (SELECT *, {HR_SQL} AS hr FROM ad_impressions) GROUP BY banner_pos, hr
+"""

@@ -116,6 +116,20 @@ def sensor_approx_quantiles(spark: SparkSession, tables_dir: str,
         .alias("probability"), F.col("value").cast("float").alias("value"))
 
 
+def engine_degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per engine, the least-squares slope of each wear sensor against cycle.
+
+    A degradation-rate feature: how fast each sensor drifts over the engine's
+    life.  One grouped aggregate (``regr_slope`` skips rows where either side
+    is null); null when an engine has fewer than two distinct cycles.
+    """
+    df = history(spark, tables_dir).where(F.col("id").isNotNull())
+    return df.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.regr_slope(F.col(s).cast("double"), F.col("cycle").cast("double")).alias(f"{s}_slope")
+          for s in FEATURE_SENSORS])
+
+
 # DuckDB statements over the same tables, used by the tests.
 ENGINE_MAX_CYCLE_SQL = """
 SELECT id, max(cycle) AS max_cycle, count(*) AS rows FROM engine_history
@@ -173,3 +187,12 @@ SELECT CAST(row_number() OVER (ORDER BY max_cycle DESC, id) AS INTEGER) AS rank,
 FROM (SELECT id, max(cycle) AS max_cycle FROM engine_history WHERE id IS NOT NULL GROUP BY id)
 ORDER BY max_cycle DESC, id LIMIT 20
 """
+
+ENGINE_DEGRADATION_RATE_SQL = """
+SELECT id, count(*) AS rows,
+       regr_slope(CAST(s9 AS DOUBLE), CAST(cycle AS DOUBLE)) AS s9_slope,
+       regr_slope(CAST(s11 AS DOUBLE), CAST(cycle AS DOUBLE)) AS s11_slope,
+       regr_slope(CAST(s14 AS DOUBLE), CAST(cycle AS DOUBLE)) AS s14_slope,
+       regr_slope(CAST(s15 AS DOUBLE), CAST(cycle AS DOUBLE)) AS s15_slope
+FROM engine_history WHERE id IS NOT NULL GROUP BY id
+"""

@@ -28,6 +28,8 @@ CASES = [
     (engines.engine_sensor_profile, engines.ENGINE_SENSOR_PROFILE_SQL),
     (engines.longest_running_engines, engines.LONGEST_RUNNING_ENGINES_SQL),
     (feed.feed_file_audit, feed.FEED_FILE_AUDIT_SQL),
+    (engines.engine_degradation_rate, engines.ENGINE_DEGRADATION_RATE_SQL),
+    (churn.churn_tenure_curve, churn.CHURN_TENURE_CURVE_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (clicks.impressions_quality_report, clicks.IMPRESSIONS_QUALITY_REPORT_SQL),
     (clicks.top_devices, clicks.TOP_DEVICES_SQL),
     (clicks.click_daily_summary, clicks.CLICK_DAILY_SUMMARY_SQL),
+    (clicks.click_rate_by_position_and_hour, clicks.CLICK_RATE_BY_POSITION_AND_HOUR_SQL),
 ]
 
 
