@@ -98,6 +98,25 @@ def click_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation(score(model, test))
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted versus observed click rate in equal-width probability bins."""
+    b = F.least(F.floor(F.col("p_click") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p_click").alias("mean_probability"),
+        F.avg(F.col(LABEL).cast("double")).alias("click_rate")).select(
+        "bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+        "rows", "mean_probability", "click_rate")
+
+
+def click_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the click model on held-out impressions: in each tenth
+    of the probability range, the mean predicted probability against the
+    observed click rate."""
+    model, _, _, test = train_and_split(spark, impressions(spark, tables_dir))
+    return calibration(score(model, test))
+
+
 def importances(spark: SparkSession, model: PipelineModel, sample: DataFrame) -> DataFrame:
     """Importance per slot, slot names read from the assembled vector's metadata."""
     featurised = PipelineModel(stages=model.stages[:-1]).transform(sample)

@@ -128,3 +128,29 @@ def test_prefix_scores_equal_shorter_fits(spark, sf0001):
         0.0).first().rmse
     assert got[4] == pytest.approx(want_short, rel=1e-12)
     assert got[12] == pytest.approx(want_long, rel=1e-12)
+
+
+def test_churn_importances_name_every_feature(spark, sf001):
+    imp = churn_model.churn_feature_importance(spark, sf001).collect()
+    names = [r.feature for r in sorted(imp, key=lambda r: r.slot)]
+    assert names[0] == "paperless" and names[-1] == "payment_method" and len(names) == 12
+    assert math.isclose(sum(r.importance for r in imp), 1.0, abs_tol=1e-6)
+
+
+def test_calibration_bins_cover_test_rows(spark, click_fit):
+    model, _, _, test = click_fit
+    scored = click_model.score(model, test)
+    cal = click_model.calibration(scored).collect()
+    assert sum(r.rows for r in cal) == test.count()
+    for r in cal:
+        assert r.lower <= r.mean_probability <= r.upper and 0 <= r.click_rate <= 1
+
+
+def test_error_bands_partition_scores(spark):
+    rows = [(1, 3.0, 0), (2, 30.0, 30), (3, 10.0, 60), (4, 150.0, 140), (5, 0.0, 24)]
+    scores = spark.createDataFrame(rows, "id int, prediction double, truth int")
+    bands = {r.life_band: r for r in rul_model.error_by_band(scores).collect()}
+    assert set(bands) == {"0-24", "25-49", "50-99", "100+"}
+    assert bands["0-24"].scored_rows == 2
+    assert bands["0-24"].rmse == pytest.approx(math.sqrt((9 + 576) / 2))
+    assert bands["50-99"].mean_error == -50.0
