@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabloom.operators.split import key_hash
 
 
-def spread_for_training(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+def spread_for_training(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
     """Give an MLlib fit about one partition per ``rows_per_partition`` rows,
     up to one per core.
 
