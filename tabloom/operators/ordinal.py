@@ -21,9 +21,22 @@ def _probabilities(buckets: int) -> list[float]:
     return [i / buckets for i in range(1, buckets)]
 
 
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of bounds strictly below ``value``: monotone in the value."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+def _search(value: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Binary search as nested CASE: the number of bounds strictly below ``value``.
+
+    Plain comparisons keep the bucket inside whole-stage code generation:
+    about log2(buckets) comparisons per row.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(F.lit(bounds[mid - 1]) < value, _search(value, bounds, mid, hi)).otherwise(
+        _search(value, bounds, lo, mid - 1))
+
+
+def _bucket_of(value: Column, bounds: list) -> Column:
+    """Order-preserving bucket of ``value``: how many bounds lie strictly below it."""
+    return _search(value, bounds, 0, len(bounds))
 
 
 def bucket_bounds(df: DataFrame, order_col: str, group_col: str | None = None,
@@ -42,27 +55,20 @@ def bucket_bounds(df: DataFrame, order_col: str, group_col: str | None = None,
     return {r[group_col]: sorted(set(r["bounds"] or [])) for r in rows}
 
 
-def _bounds_column(bounds: dict, group_col: str | None, element_type: str) -> Column:
-    if group_col is None:
-        values = bounds.get(None, [])
-        return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
-    pairs = []
-    for key, values in bounds.items():
-        pairs.append(F.lit(key))
-        pairs.append(F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>"))
-    if not pairs:
-        return F.array().cast(f"array<{element_type}>")
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col(group_col)),
-                      F.array().cast(f"array<{element_type}>"))
-
-
 def add_bucket(df: DataFrame, order_col: str, group_col: str | None = None,
                buckets: int = DEFAULT_BUCKETS, bucket_col: str = "_bucket") -> DataFrame:
     """Tag each row with an order-preserving bucket number of ``order_col``."""
-    element_type = df.schema[order_col].dataType.simpleString()
     bounds = bucket_bounds(df, order_col, group_col, buckets)
-    return df.withColumn(bucket_col, _bucket_of(F.col(order_col),
-                                               _bounds_column(bounds, group_col, element_type)))
+    value = F.col(order_col)
+    if group_col is None:
+        return df.withColumn(bucket_col, _bucket_of(value, bounds.get(None, [])))
+    bucket = None
+    for key, values in bounds.items():
+        cond = F.col(group_col).isNull() if key is None else F.col(group_col) == F.lit(key)
+        branch = _bucket_of(value, values)
+        bucket = F.when(cond, branch) if bucket is None else bucket.when(cond, branch)
+    return df.withColumn(bucket_col, F.coalesce(bucket, F.lit(0)) if bucket is not None
+                         else F.lit(0))
 
 
 def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
