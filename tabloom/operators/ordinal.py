@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# A window task holds at most about this many rows of an ordered table.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _probabilities(buckets: int) -> list[float]:
@@ -39,26 +41,41 @@ def _bucket_of(value: Column, bounds: list) -> Column:
     return _search(value, bounds, 0, len(bounds))
 
 
+def _thin(bounds: list, rows: int, rows_per_bucket: int) -> list:
+    """Keep about one bucket per ``rows_per_bucket`` rows."""
+    values = sorted(set(bounds or []))
+    wanted = max(1, -(-rows // rows_per_bucket))
+    if wanted >= len(values) + 1:
+        return values
+    step = (len(values) + 1) / wanted
+    return sorted({values[int(round(step * i)) - 1] for i in range(1, wanted)})
+
+
 def bucket_bounds(df: DataFrame, order_col: str, group_col: str | None = None,
-                  buckets: int = DEFAULT_BUCKETS) -> dict:
+                  buckets: int = DEFAULT_BUCKETS,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> dict:
     """Approximate quantile bounds of ``order_col``, per group if given.
 
-    The result has at most ``buckets - 1`` values per group, so it is safe to
-    bring to the driver and ship back as a literal.
+    About one bucket per ``rows_per_bucket`` rows, at most ``buckets``; the
+    row count comes from the same aggregate as the quantiles.  The result has
+    at most ``buckets - 1`` values per group, so it is safe to bring to the
+    driver and ship back as literals.
     """
     probs = F.array(*[F.lit(p) for p in _probabilities(buckets)])
-    agg = F.percentile_approx(F.col(order_col), probs, 10000).alias("bounds")
+    aggs = [F.percentile_approx(F.col(order_col), probs, 10000).alias("bounds"),
+            F.count(F.lit(1)).alias("rows")]
     if group_col is None:
-        row = df.agg(agg).first()
-        return {None: sorted(set(row["bounds"] or []))}
-    rows = df.groupBy(group_col).agg(agg).collect()
-    return {r[group_col]: sorted(set(r["bounds"] or [])) for r in rows}
+        row = df.agg(*aggs).first()
+        return {None: _thin(row["bounds"], row["rows"], rows_per_bucket)}
+    rows = df.groupBy(group_col).agg(*aggs).collect()
+    return {r[group_col]: _thin(r["bounds"], r["rows"], rows_per_bucket) for r in rows}
 
 
 def add_bucket(df: DataFrame, order_col: str, group_col: str | None = None,
-               buckets: int = DEFAULT_BUCKETS, bucket_col: str = "_bucket") -> DataFrame:
+               buckets: int = DEFAULT_BUCKETS, bucket_col: str = "_bucket",
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Tag each row with an order-preserving bucket number of ``order_col``."""
-    bounds = bucket_bounds(df, order_col, group_col, buckets)
+    bounds = bucket_bounds(df, order_col, group_col, buckets, rows_per_bucket)
     value = F.col(order_col)
     if group_col is None:
         return df.withColumn(bucket_col, _bucket_of(value, bounds.get(None, [])))
@@ -73,7 +90,7 @@ def add_bucket(df: DataFrame, order_col: str, group_col: str | None = None,
 
 def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str],
                 group_col: str | None = None, buckets: int = DEFAULT_BUCKETS,
-                suffix: str = "_before") -> DataFrame:
+                suffix: str = "_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows ordered before this one.
 
     Rows are ordered by ``order_cols`` within ``group_col``; the full order key
@@ -82,7 +99,8 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str
     """
     order_cols = list(order_cols)
     groups = [group_col] if group_col else []
-    tagged = add_bucket(df, order_cols[0], group_col, buckets)
+    tagged = add_bucket(df, order_cols[0], group_col, buckets,
+                        rows_per_bucket=rows_per_bucket)
     totals = tagged.groupBy(*groups, "_bucket").agg(
         *[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
     # At most groups x buckets rows: a bounded table, safe to window and broadcast.
@@ -105,7 +123,8 @@ def prefix_sums(df: DataFrame, order_cols: Sequence[str], sum_cols: Sequence[str
 
 
 def dense_ordinal(df: DataFrame, key_col: str, ordinal_col: str = "ordinal",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Rank the distinct non-null values of ``key_col`` ascending from 1.
 
     Exact and independent of partitioning, file splits and file order; the
@@ -113,5 +132,6 @@ def dense_ordinal(df: DataFrame, key_col: str, ordinal_col: str = "ordinal",
     """
     keys = (df.select(key_col).where(F.col(key_col).isNotNull()).distinct()
             .withColumn("_one", F.lit(1).cast("long")))
-    ranked = prefix_sums(keys, [key_col], ["_one"], buckets=buckets)
+    ranked = prefix_sums(keys, [key_col], ["_one"], buckets=buckets,
+                         rows_per_bucket=rows_per_bucket)
     return ranked.select(key_col, (F.col("_one_before") + 1).alias(ordinal_col))

@@ -57,7 +57,8 @@ def _literal_row(row, schema) -> list[Column]:
 
 
 def exact_split(df: DataFrame, test_fraction: float = 0.3, seed: int = 42,
-                side_col: str = "side", buckets: int = 256) -> DataFrame:
+                side_col: str = "side", buckets: int = 256,
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Label exactly ``ceil(test_fraction * n)`` rows 'test', the rest 'train'.
 
     Rows are shuffled by a seeded hash of the whole row, and the first
@@ -80,7 +81,7 @@ def exact_split(df: DataFrame, test_fraction: float = 0.3, seed: int = 42,
     is_test = F.lit(False)
     boundary = None
     if 0 < k < n:
-        tagged = add_bucket(groups, "_h1", buckets=buckets)
+        tagged = add_bucket(groups, "_h1", buckets=buckets, rows_per_bucket=rows_per_bucket)
         totals = sorted(tagged.groupBy("_bucket").agg(F.sum("_n").alias("_t")).collect())
         before = 0
         target_bucket = None

@@ -72,7 +72,7 @@ def test_exact_split_ignores_partitioning(spark, sf001):
     from tabloom.operators.split import exact_split
     cleaned = churn.churn_clean(spark, sf001)
     a = exact_split(cleaned.coalesce(1), 0.3, 42).collect()
-    b = exact_split(cleaned.repartition(7), 0.3, 42).collect()
+    b = exact_split(cleaned.repartition(7), 0.3, 42, rows_per_bucket=100).collect()
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
 
 
@@ -86,7 +86,7 @@ def test_exact_split_cut_inside_repeated_rows(spark):
 
 def exact_split_of(df):
     from tabloom.operators.split import exact_split
-    return exact_split(df, 0.3, 42, buckets=4)
+    return exact_split(df, 0.3, 42, buckets=4, rows_per_bucket=1)
 
 
 def test_pairing_fails_on_count_mismatch(spark, sf001):

@@ -22,7 +22,7 @@ def test_exact_auc_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
     rows = [(float(rnd.randint(0, 30)), rnd.randint(0, 1)) for _ in range(400)]
     df = spark.createDataFrame(rows, "score double, y int").repartition(5)
-    got = exact_auc(df, "score", "y").first()
+    got = exact_auc(df, "score", "y", rows_per_bucket=5).first()
     assert got.rows == 400
     assert got.auc == pytest.approx(brute_auc(rows), abs=1e-12)
 
@@ -52,7 +52,8 @@ def test_grouped_auc_uses_many_buckets(spark):
     rnd = random.Random(4)
     rows = [(g, float(rnd.randint(0, 500)), rnd.randint(0, 1)) for g in "ab" for _ in range(300)]
     df = spark.createDataFrame(rows, "g string, score double, y int")
-    got = {r.g: r.auc for r in exact_auc(df, "score", "y", group_col="g").collect()}
+    got = {r.g: r.auc for r in exact_auc(df, "score", "y", group_col="g",
+                                         rows_per_bucket=20).collect()}
     for g in "ab":
         assert got[g] == pytest.approx(brute_auc([(s, y) for gg, s, y in rows if gg == g]))
 
@@ -81,7 +82,9 @@ def test_prefix_sums_and_ordinal_ignore_partitioning(spark):
     keys = rnd.sample(range(10 ** 9), 3000)
     df = spark.createDataFrame([(k,) for k in keys], "k long")
     for parts in (1, 7):
-        ranked = {r.k: r.ordinal for r in dense_ordinal(df.repartition(parts), "k", buckets=16).collect()}
+        ranked = {r.k: r.ordinal for r in dense_ordinal(df.repartition(parts), "k", buckets=16,
+                                                         rows_per_bucket=100).collect()}
         assert ranked == {k: i + 1 for i, k in enumerate(sorted(keys))}
-    sums = prefix_sums(df.withColumn("one", df.k * 0 + 1), ["k"], ["one"], buckets=8).collect()
+    sums = prefix_sums(df.withColumn("one", df.k * 0 + 1), ["k"], ["one"], buckets=8,
+                       rows_per_bucket=300).collect()
     assert sorted(r.one_before for r in sums) == list(range(3000))

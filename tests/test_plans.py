@@ -26,8 +26,9 @@ def test_top_devices_has_no_global_sort(spark, sf001):
 
 
 def test_auc_window_is_partitioned(spark, sf001):
-    df = clicks.impressions(spark, sf001).selectExpr("CAST(C1 AS DOUBLE) AS s", "click")
-    plan = plan_text(exact_auc(df, "s", "click"))
+    # C14 has hundreds of distinct values, so ten per bucket means many buckets
+    df = clicks.impressions(spark, sf001).selectExpr("CAST(C14 AS DOUBLE) AS s", "click")
+    plan = plan_text(exact_auc(df, "s", "click", rows_per_bucket=10))
     windows = [line for line in plan.splitlines() if "Window [" in line and "sum(_neg" in line]
     assert windows
     for line in windows:
