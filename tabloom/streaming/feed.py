@@ -82,15 +82,29 @@ def hourly_rollup(cells: DataFrame) -> DataFrame:
 
 
 def arrivals_by_hour_stream(spark: SparkSession, feed_dir: str, log_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    cells = hourly_cells(feed_stream(spark, feed_dir, max_files_per_trigger))
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            watermark: str | None = None) -> DataFrame:
+    """Rows, readings and engines per one-hour arrival window.
+
+    With ``watermark`` (for example "2 hours"), state of windows that closed
+    longer ago than the delay is dropped, which bounds the state of a
+    long-running stream; files arrive in arrival order, so a delay longer
+    than the span of one file loses nothing.  Without it every window stays
+    open and counts stay exact for any delivery order.
+    """
+    stream = feed_stream(spark, feed_dir, max_files_per_trigger)
+    if watermark:
+        stream = stream.withWatermark("arrived_at", watermark)
+    cells = hourly_cells(stream)
     changelog(cells, log_path, checkpoint, "feed_arrivals_by_hour")
     return hourly_rollup(latest(spark, log_path, ["window_start", "window_end", "id", "cycle"]))
 
 
+# Arrival instants cross into pandas as epoch microseconds, so that no
+# session time zone (or daylight-saving fold) can reorder them.
 LATEST_SCHEMA = ("id long, last_cycle int, readings long, distinct_cycles long, "
-                 "last_arrived_at timestamp, s9 float, s11 float, s14 float, s15 float")
-LATEST_STATE = ("last_cycle int, readings long, cycles array<int>, last_arrived_at timestamp, "
+                 "last_arrived_us long, s9 float, s11 float, s14 float, s15 float")
+LATEST_STATE = ("last_cycle int, readings long, cycles array<int>, last_arrived_us long, "
                 "s9 float, s11 float, s14 float, s15 float")
 
 
@@ -111,12 +125,11 @@ def _latest_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         if last_cycle is None or int(top["cycle"]) > last_cycle:
             last_cycle = int(top["cycle"])
             sensors = [None if pd.isna(top[s]) else float(top[s]) for s in SENSORS]
-        batch_last = pdf["arrived_at"].max()
-        last_at = batch_last if last_at is None else max(pd.Timestamp(last_at), batch_last)
-    state.update((last_cycle, readings, sorted(cycles), pd.Timestamp(last_at).to_pydatetime(),
-                  *sensors))
+        batch_last = int(pdf["arrived_us"].max())
+        last_at = batch_last if last_at is None else max(int(last_at), batch_last)
+    state.update((last_cycle, readings, sorted(cycles), last_at, *sensors))
     yield pd.DataFrame([{"id": key[0], "last_cycle": last_cycle, "readings": readings,
-                         "distinct_cycles": len(cycles), "last_arrived_at": last_at,
+                         "distinct_cycles": len(cycles), "last_arrived_us": last_at,
                          **dict(zip(SENSORS, sensors))}])
 
 
@@ -125,11 +138,13 @@ def latest_state_stream(spark: SparkSession, feed_dir: str, log_path: str, check
     """Per engine: highest cycle, readings, distinct cycles, last arrival and
     the sensors of the highest cycle, kept in per-engine state."""
     stream = feed_stream(spark, feed_dir, max_files_per_trigger).select(
-        "id", "cycle", "arrived_at", *SENSORS)
+        "id", "cycle", F.unix_micros("arrived_at").alias("arrived_us"), *SENSORS)
     states = stream.groupBy("id").applyInPandasWithState(
         _latest_update, LATEST_SCHEMA, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
     changelog(states, log_path, checkpoint, "engine_latest_state")
-    return latest(spark, log_path, ["id"])
+    final = latest(spark, log_path, ["id"])
+    return final.select("id", "last_cycle", "readings", "distinct_cycles",
+                        F.timestamp_micros("last_arrived_us").alias("last_arrived_at"), *SENSORS)
 
 
 def latest_state_batch(df: DataFrame) -> DataFrame:
@@ -142,7 +157,7 @@ def latest_state_batch(df: DataFrame) -> DataFrame:
                       *[F.col(f"_s.{s}").alias(s) for s in SENSORS])
 
 
-LATE_SCHEMA = "id long, cycle int, arrived_at timestamp, source_file string, ahead_cycle int"
+LATE_SCHEMA = "id long, cycle int, arrived_us long, source_file string, ahead_cycle int"
 LATE_STATE = "times array<long>, maxima array<int>"
 
 
@@ -163,7 +178,7 @@ def _late_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     pdf = pd.concat(list(batches), ignore_index=True)
     if pdf.empty:
         return
-    t = pdf["arrived_at"].astype("datetime64[us]").astype("int64").to_numpy()
+    t = pdf["arrived_us"].astype("int64").to_numpy()
     c = pdf["cycle"].astype("int64").to_numpy()
     # All points known so far (state and batch), as a per-instant maximum.
     all_t = np.concatenate([times, t])
@@ -180,7 +195,7 @@ def _late_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     rises = np.concatenate([[True], running[1:] > running[:-1]])
     state.update((uniq[rises].tolist(), running[rises].astype("int32").tolist()))
     if late.any():
-        out = pdf.loc[late, ["id", "cycle", "arrived_at", "source_file"]].copy()
+        out = pdf.loc[late, ["id", "cycle", "arrived_us", "source_file"]].copy()
         out["ahead_cycle"] = ahead[late].astype("int32")
         yield out
 
@@ -193,9 +208,11 @@ def late_readings_stream(spark: SparkSession, feed_dir: str, out_path: str, chec
     handled, since lateness is decided on arrival times.
     """
     stream = feed_stream(spark, feed_dir, max_files_per_trigger).select(
-        "id", "cycle", "arrived_at", "source_file")
+        "id", "cycle", F.unix_micros("arrived_at").alias("arrived_us"), "source_file")
     late = stream.groupBy("id").applyInPandasWithState(
-        _late_update, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+        _late_update, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout).select(
+        "id", "cycle", F.timestamp_micros("arrived_us").alias("arrived_at"), "source_file",
+        "ahead_cycle")
     append_table(late, out_path, checkpoint, "late_readings")
     return spark.table("late_readings")
 
