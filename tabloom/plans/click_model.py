@@ -21,6 +21,7 @@ from tabloom.operators.models import (class_probability, importance_table, load_
                                       model_location, path_exists, save_model, slot_table,
                                       spread_for_training, vector_rows)
 from tabloom.operators.split import split_by_key
+from tabloom.functions import serving_day
 from tabloom.plans.clicks import LABEL, SEED, chosen_feature_names, impressions, with_hour_of_day
 from tabloom.session import work_path
 
@@ -117,6 +118,17 @@ def click_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration(score(model, test))
 
 
+def click_daily_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out AUC of the click model per serving day, to see whether the
+    model degrades over the data's time span (rows without a valid hour
+    carry no day and are left out)."""
+    model, _, _, test = train_and_split(spark, impressions(spark, tables_dir))
+    scored = score(model, test).withColumn("day", serving_day("hour")).where(
+        F.col("day").isNotNull())
+    return exact_auc(scored, "p_click", LABEL, group_col="day").select(
+        "day", F.col("rows").alias("test_rows"), "positives", "auc")
+
+
 def importances(spark: SparkSession, model: PipelineModel, sample: DataFrame) -> DataFrame:
     """Importance per slot, slot names read from the assembled vector's metadata."""
     featurised = PipelineModel(stages=model.stages[:-1]).transform(sample)

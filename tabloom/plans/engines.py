@@ -130,6 +130,19 @@ def engine_degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
           for s in FEATURE_SENSORS])
 
 
+def engine_cycle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of each training history: cycles missing between 1 and
+    the engine's last cycle, and rows beyond one per recorded cycle."""
+    df = history(spark, tables_dir).where(F.col("id").isNotNull())
+    per = df.groupBy("id").agg(
+        F.max("cycle").alias("max_cycle"), F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.when(F.col("cycle") >= 1, F.col("cycle"))).alias("distinct_cycles"))
+    return per.select("id", "max_cycle", "rows", "distinct_cycles",
+                      (F.greatest(F.col("max_cycle"), F.lit(0)) - F.col("distinct_cycles"))
+                      .cast("long").alias("missing_cycles"),
+                      (F.col("rows") - F.col("distinct_cycles")).alias("extra_rows"))
+
+
 # DuckDB statements over the same tables, used by the tests.
 ENGINE_MAX_CYCLE_SQL = """
 SELECT id, max(cycle) AS max_cycle, count(*) AS rows FROM engine_history
@@ -196,3 +209,11 @@ SELECT id, count(*) AS rows,
        regr_slope(CAST(s15 AS DOUBLE), CAST(cycle AS DOUBLE)) AS s15_slope
 FROM engine_history WHERE id IS NOT NULL GROUP BY id
 """
+
+ENGINE_CYCLE_GAPS_SQL = """
+SELECT id, max(cycle) AS max_cycle, count(*) AS rows,
+       count(DISTINCT cycle) FILTER (WHERE cycle >= 1) AS distinct_cycles,
+       CAST(greatest(max(cycle), 0) - count(DISTINCT cycle) FILTER (WHERE cycle >= 1) AS BIGINT) AS missing_cycles,
+       count(*) - count(DISTINCT cycle) FILTER (WHERE cycle >= 1) AS extra_rows
+FROM engine_history WHERE id IS NOT NULL GROUP BY id
+"""

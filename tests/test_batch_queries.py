@@ -30,6 +30,7 @@ CASES = [
     (feed.feed_file_audit, feed.FEED_FILE_AUDIT_SQL),
     (engines.engine_degradation_rate, engines.ENGINE_DEGRADATION_RATE_SQL),
     (churn.churn_tenure_curve, churn.CHURN_TENURE_CURVE_SQL),
+    (engines.engine_cycle_gaps, engines.ENGINE_CYCLE_GAPS_SQL),
 ]
 
 

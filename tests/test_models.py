@@ -154,3 +154,16 @@ def test_error_bands_partition_scores(spark):
     assert bands["0-24"].scored_rows == 2
     assert bands["0-24"].rmse == pytest.approx(math.sqrt((9 + 576) / 2))
     assert bands["50-99"].mean_error == -50.0
+
+
+def test_daily_drift_covers_dated_test_rows(spark, click_fit):
+    from tabloom.functions import serving_day
+    from tabloom.operators.metrics import exact_auc
+    model, _, _, test = click_fit
+    scored = click_model.score(model, test).withColumn("day", serving_day("hour"))
+    dated = scored.where(F.col("day").isNotNull())
+    per_day = exact_auc(dated, "p_click", "click", group_col="day").collect()
+    assert sum(r.rows for r in per_day) == dated.count()
+    one_day = per_day[0].day
+    alone = exact_auc(dated.where(F.col("day") == one_day), "p_click", "click").first()
+    assert alone.auc == pytest.approx([r.auc for r in per_day if r.day == one_day][0])
