@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.encode import CODE_SUFFIX, code_columns, frequency_indexer
-from tabloom.operators.metrics import accuracy, exact_auc
+from tabloom.operators.metrics import exact_auc
 from tabloom.operators.models import (class_probability, importance_table, load_pipeline,
                                       model_location, path_exists, save_model, slot_table,
                                       spread_for_training, vector_rows)
@@ -82,10 +82,10 @@ def click_gbt_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluation(scored: DataFrame) -> DataFrame:
-    """test_rows, exact AUC of the probability, accuracy of the 0/1 prediction."""
-    auc = exact_auc(scored, "p_click", LABEL).select(F.col("rows").alias("test_rows"), "auc")
-    acc = accuracy(scored, F.col("predicted"), F.col(LABEL).cast("double")).select("accuracy")
-    return _one_row(auc, acc)
+    """test_rows, exact AUC of the probability, accuracy of the 0/1 prediction
+    (1 exactly when the probability is above 0.5), from one scoring pass."""
+    return exact_auc(scored, "p_click", LABEL, threshold=0.5).select(
+        F.col("rows").alias("test_rows"), "auc", "accuracy")
 
 
 def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -88,3 +88,12 @@ def test_prefix_sums_and_ordinal_ignore_partitioning(spark):
     sums = prefix_sums(df.withColumn("one", df.k * 0 + 1), ["k"], ["one"], buckets=8,
                        rows_per_bucket=300).collect()
     assert sorted(r.one_before for r in sums) == list(range(3000))
+
+
+def test_threshold_accuracy_matches_direct_count(spark):
+    rnd = random.Random(11)
+    rows = [(round(rnd.random(), 2), rnd.randint(0, 1)) for _ in range(500)] + [(0.5, 1), (0.5, 0)]
+    df = spark.createDataFrame(rows, "score double, y int")
+    got = exact_auc(df, "score", "y", threshold=0.5).first()
+    direct = sum((1 if s > 0.5 else 0) == y for s, y in rows) / len(rows)
+    assert got.accuracy == pytest.approx(direct)
