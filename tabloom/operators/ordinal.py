@@ -135,3 +135,35 @@ def dense_ordinal(df: DataFrame, key_col: str, ordinal_col: str = "ordinal",
     ranked = prefix_sums(keys, [key_col], ["_one"], buckets=buckets,
                          rows_per_bucket=rows_per_bucket)
     return ranked.select(key_col, (F.col("_one_before") + 1).alias(ordinal_col))
+
+
+def rank_within(df: DataFrame, group_col: str, order: Sequence[Column],
+                rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Exact 1-based rank of each row within ``group_col`` by the ``order``
+    sort expressions (any types, strings included); the order must be total.
+
+    Rows are range-partitioned and sorted on (group, order), so each
+    partition holds contiguous runs of each group, and a row's place inside
+    its partition comes from its position there.  That numbering is written
+    once with ``checkpoint()`` so every later use sees the same one; the
+    offset of each (group, partition) run is a running count over a table
+    with one row per run.  No task holds more than one range partition, even
+    when a group has billions of rows.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group_col), *order]
+    tagged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint())
+    runs = tagged.groupBy(group_col, "_pid").agg(F.min("_seq").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = runs.select(group_col, "_pid", "_first",
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(offsets, [group_col, "_pid"], "inner")
+    return ranked.select(
+        *df.columns,
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias(rank_col))

@@ -125,7 +125,7 @@ def click_feature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency codes of every kept column's values, over all rows."""
     df = with_hour_of_day(impressions(spark, tables_dir))
     kept = chosen_feature_names(df)
-    return value_codes(df, kept, order="frequency")
+    return value_codes(df, kept, order="frequency", values_per_column=MAX_CATEGORIES)
 
 
 def impressions_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,17 @@ def test_threshold_accuracy_matches_direct_count(spark):
     got = exact_auc(df, "score", "y", threshold=0.5).first()
     direct = sum((1 if s > 0.5 else 0) == y for s, y in rows) / len(rows)
     assert got.accuracy == pytest.approx(direct)
+
+
+def test_rank_within_groups_across_partitions(spark):
+    from pyspark.sql import functions as F
+    from tabloom.operators.ordinal import rank_within
+    rnd = random.Random(12)
+    rows = [(g, rnd.randint(1, 5), f"v{rnd.randint(0, 10 ** 6):07d}") for g in "abc" for _ in range(700)]
+    rows = list({(g, f, v): None for g, f, v in rows})
+    df = spark.createDataFrame(rows, "g string, f int, v string")
+    got = rank_within(df, "g", [F.desc("f"), F.asc("v")], "r", partitions=9).collect()
+    for g in "abc":
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want = {r: i + 1 for i, r in enumerate(mine)}
+        assert {(r.g, r.f, r.v): r.r for r in got if r.g == g} == want
