@@ -167,3 +167,15 @@ def test_daily_drift_covers_dated_test_rows(spark, click_fit):
     one_day = per_day[0].day
     alone = exact_auc(dated.where(F.col("day") == one_day), "p_click", "click").first()
     assert alone.auc == pytest.approx([r.auc for r in per_day if r.day == one_day][0])
+
+
+def test_batch_scoring_ignores_partitioning(spark, click_fit, tmp_path, sf001):
+    from collections import Counter
+    model = click_fit[0]
+    path = save_model(model, str(tmp_path / "saved"))
+    df = clicks.impressions(spark, sf001)
+    a = click_model.score_impressions(path, df)
+    b = click_model.score_impressions(path, df.repartition(7))
+    assert a.count() == df.count()
+    assert Counter((str(r.id), r.probability, r.prediction) for r in a.collect()) == Counter(
+        (str(r.id), r.probability, r.prediction) for r in b.collect())
