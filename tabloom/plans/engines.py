@@ -130,6 +130,31 @@ def engine_degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
           for s in FEATURE_SENSORS])
 
 
+def engine_sensor_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every sensor and setting with remaining life
+    over the labelled training readings, strongest first by absolute value:
+    the evidence behind the choice of model features."""
+    df = history(spark, tables_dir)
+    cols = [c for c in df.columns if c not in ("id", "cycle")]
+    labelled_all = remaining_life(df)
+    y = F.col("RUL").cast("double")
+
+    def corr(c: str):
+        # covariance over the standard deviations of the same non-null pairs;
+        # null, not an error, for a constant column
+        x = F.col(c).cast("double")
+        paired_y = F.when(x.isNotNull(), y)
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(paired_y))
+
+    one = labelled_all.agg(*[corr(c).alias(c) for c in cols],
+                           *[F.count(F.col(c)).alias(f"n_{c}") for c in cols])
+    long = one.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("correlation"),
+                 F.col(f"n_{c}").alias("rows")) for c in cols])).alias("r")).select("r.*")
+    return long.select("column_name", "rows", "correlation",
+                       F.abs("correlation").alias("abs_correlation"))
+
+
 def engine_cycle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness of each training history: cycles missing between 1 and
     the engine's last cycle, and rows beyond one per recorded cycle."""
@@ -217,3 +242,15 @@ SELECT id, max(cycle) AS max_cycle, count(*) AS rows,
        count(*) - count(DISTINCT cycle) FILTER (WHERE cycle >= 1) AS extra_rows
 FROM engine_history WHERE id IS NOT NULL GROUP BY id
 """
+
+_SENSOR_COLUMNS = ["setting1", "setting2", "setting3"] + [f"s{i}" for i in range(1, 22)]
+ENGINE_SENSOR_CORRELATION_SQL = """
+WITH l AS (SELECT *, max(cycle) OVER (PARTITION BY id) - cycle AS RUL
+           FROM engine_history WHERE id IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS rows, "
+    f"CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) = 0 THEN NULL "
+    f"ELSE corr(CAST({c} AS DOUBLE), CAST(RUL AS DOUBLE)) END AS correlation, "
+    f"CASE WHEN stddev_pop(CAST({c} AS DOUBLE)) = 0 THEN NULL "
+    f"ELSE abs(corr(CAST({c} AS DOUBLE), CAST(RUL AS DOUBLE))) END AS abs_correlation FROM l"
+    for c in _SENSOR_COLUMNS)

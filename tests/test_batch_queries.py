@@ -31,6 +31,7 @@ CASES = [
     (engines.engine_degradation_rate, engines.ENGINE_DEGRADATION_RATE_SQL),
     (churn.churn_tenure_curve, churn.CHURN_TENURE_CURVE_SQL),
     (engines.engine_cycle_gaps, engines.ENGINE_CYCLE_GAPS_SQL),
+    (engines.engine_sensor_correlation, engines.ENGINE_SENSOR_CORRELATION_SQL),
 ]
 
 
