@@ -125,6 +125,30 @@ def churn_tenure_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("churn_rate", F.col("churners") / F.col("rows"))
 
 
+def churn_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-month cohort still present n months later.
+
+    A customer's cohort is the month of its first snapshot; for every month
+    offset, ``active`` counts the cohort's customers with a snapshot then.
+    Both counts are grouped aggregates over (customer, month) pairs, so a
+    large cohort costs no more than a small one.
+    """
+    months = subscribers(spark, tables_dir).select(
+        KEY, (F.col("year") * 12 + F.col("month") - 1).alias("m")).distinct()
+    first = months.groupBy(KEY).agg(F.min("m").alias("first_m"))
+    joined = months.join(first, KEY, "inner")
+    active = joined.groupBy("first_m", (F.col("m") - F.col("first_m")).alias("offset")).agg(
+        F.count(F.lit(1)).alias("active"))
+    sizes = first.groupBy("first_m").agg(F.count(F.lit(1)).alias("customers"))
+    out = active.join(sizes, "first_m", "inner")
+    return out.select(
+        F.floor(F.col("first_m") / 12).cast("int").alias("cohort_year"),
+        (F.pmod(F.col("first_m"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        F.col("offset").cast("int").alias("months_since_start"),
+        "customers", "active",
+        (F.col("active") / F.col("customers")).alias("retention"))
+
+
 # DuckDB statements over the same tables, used by the tests.
 _NUMERIC = ["customerid", "paperless", "tenure_months", "monthly_charge", "total_charges",
             "data_gb", "voice_minutes", "support_calls", "late_payments", "churn"]
@@ -185,3 +209,16 @@ SELECT tenure_months, count(*) AS rows, CAST(sum(churn) AS BIGINT) AS churners,
        CAST(sum(churn) AS DOUBLE) / count(*) AS churn_rate
 FROM ({CHURN_CLEAN_SQL}) GROUP BY tenure_months
 """
+
+CHURN_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT customerid, year * 12 + month - 1 AS m FROM subscribers),
+f AS (SELECT customerid, min(m) AS first_m FROM s GROUP BY customerid),
+a AS (SELECT f.first_m, s.m - f.first_m AS off, count(*) AS active
+      FROM s JOIN f USING (customerid) GROUP BY 1, 2),
+z AS (SELECT first_m, count(*) AS customers FROM f GROUP BY 1)
+SELECT CAST(floor(a.first_m / 12) AS INTEGER) AS cohort_year,
+       CAST(a.first_m % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(a.off AS INTEGER) AS months_since_start, z.customers, a.active,
+       CAST(a.active AS DOUBLE) / z.customers AS retention
+FROM a JOIN z USING (first_m)
+"""

@@ -32,6 +32,7 @@ CASES = [
     (churn.churn_tenure_curve, churn.CHURN_TENURE_CURVE_SQL),
     (engines.engine_cycle_gaps, engines.ENGINE_CYCLE_GAPS_SQL),
     (engines.engine_sensor_correlation, engines.ENGINE_SENSOR_CORRELATION_SQL),
+    (churn.churn_cohort_retention, churn.CHURN_COHORT_RETENTION_SQL),
 ]
 
 
