@@ -125,6 +125,15 @@ def churn_tenure_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("churn_rate", F.col("churners") / F.col("rows"))
 
 
+def churn_reason_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate by contract and payment method jointly, over cleaned rows,
+    to find the riskiest combinations (null is its own group on either side)."""
+    cleaned = clean(subscribers(spark, tables_dir))
+    agg = cleaned.groupBy("contract", "payment_method").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(LABEL).cast("long").alias("churners"))
+    return agg.withColumn("churn_rate", F.col("churners") / F.col("rows"))
+
+
 def churn_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each first-month cohort still present n months later.
 
@@ -222,3 +231,9 @@ SELECT CAST(floor(a.first_m / 12) AS INTEGER) AS cohort_year,
        CAST(a.active AS DOUBLE) / z.customers AS retention
 FROM a JOIN z USING (first_m)
 """
+
+CHURN_REASON_PROFILE_SQL = f"""
+SELECT contract, payment_method, count(*) AS rows, CAST(sum(churn) AS BIGINT) AS churners,
+       CAST(sum(churn) AS DOUBLE) / count(*) AS churn_rate
+FROM ({CHURN_CLEAN_SQL}) GROUP BY contract, payment_method
+"""

@@ -33,6 +33,7 @@ CASES = [
     (engines.engine_cycle_gaps, engines.ENGINE_CYCLE_GAPS_SQL),
     (engines.engine_sensor_correlation, engines.ENGINE_SENSOR_CORRELATION_SQL),
     (churn.churn_cohort_retention, churn.CHURN_COHORT_RETENTION_SQL),
+    (churn.churn_reason_profile, churn.CHURN_REASON_PROFILE_SQL),
 ]
 
 
