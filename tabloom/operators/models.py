@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabloom.operators.ordinal import dense_ordinal
 from tabloom.operators.split import key_hash
 
 
@@ -58,6 +59,21 @@ _SLOT = "array<struct<idx:int,name:string>>"
 ML_ATTR_SCHEMA = f"struct<attrs:struct<nominal:{_SLOT},numeric:{_SLOT},binary:{_SLOT}>>"
 
 
+def balanced_folds(df: DataFrame, key_col: str, folds: int = 3, seed: int = 7) -> DataFrame:
+    """(key, fold) with keys dealt round-robin into ``folds`` in seeded-hash order.
+
+    Every fold gets keys whenever there are at least ``folds`` of them, even
+    for a handful of engines, and the assignment depends on the keys and the
+    seed alone.  The ranking is the exact distributed ordinal; the result has
+    one row per key.
+    """
+    keys = (df.select(key_col).where(F.col(key_col).isNotNull()).distinct()
+            .withColumn("_h", key_hash(seed, key_col)))
+    ranked = dense_ordinal(keys, "_h", "_rank")
+    return keys.join(ranked, "_h", "inner").select(
+        key_col, F.pmod(F.col("_rank") - 1, F.lit(folds)).cast("int").alias("fold"))
+
+
 def slot_table(df: DataFrame, features_col: str = "features") -> DataFrame:
     """(slot, name) for every slot of an assembled vector, parsed from the
     column's ``ml_attr`` metadata JSON; nominal, numeric and binary slots alike."""

@@ -111,3 +111,16 @@ def test_rank_within_groups_across_partitions(spark):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want = {r: i + 1 for i, r in enumerate(mine)}
         assert {(r.g, r.f, r.v): r.r for r in got if r.g == g} == want
+
+
+def test_balanced_folds_fill_every_fold(spark):
+    from tabloom.operators.models import balanced_folds
+    for n in (3, 4, 20):
+        df = spark.createDataFrame([(k * 1000 + 7, c) for k in range(n) for c in range(3)],
+                                   "id long, cycle int")
+        folds = {r.id: r.fold for r in balanced_folds(df, "id", 3).collect()}
+        assert len(folds) == n
+        sizes = [list(folds.values()).count(f) for f in range(3)]
+        assert max(sizes) - min(sizes) <= 1
+        again = {r.id: r.fold for r in balanced_folds(df.repartition(5), "id", 3).collect()}
+        assert again == folds
