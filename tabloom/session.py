@@ -37,19 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Staged tables, saved models and stream checkpoints go below it, so that
     every executor sees them and they survive the loss of any one machine.
+    Where the setting is missing, a folder in the session's warehouse is used,
+    which the driver and the executors share as well.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            sc.setCheckpointDir(base)
-            base = sc.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder)")
-    return base.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
