@@ -12,6 +12,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -82,16 +83,20 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[np.ndarray]:
     after[-1] = before[0] = 0
     pair = merges.made_by(token, token[after])  # by the position of its left token
 
-    index: dict[int, list[int]] = {}
-    places = np.flatnonzero(pair < NEVER)
-    for rank, place in zip(pair[places].tolist(), places.tolist()):
-        index.setdefault(rank, []).append(place)
+    # The index of the first pairs is one sorted array, that of later ones has lists.
+    listed = np.flatnonzero(pair < NEVER)
+    listed = listed[np.argsort(pair[listed], kind="stable")]
+    ranks, starts = np.unique(pair[listed], return_index=True)
+    first_places = dict(zip(ranks.tolist(), np.split(listed, starts[1:])))
+    index: dict[int, list[int]] = {rank: [] for rank in first_places}
     heap = list(index)
     heapq.heapify(heap)
     while heap:
         now = heapq.heappop(heap)
-        places = np.unique(index.pop(now))
-        places = places[pair[places] == now]  # merges since may have changed the others
+        places = np.array(index.pop(now), np.int64)
+        if now in first_places:
+            places = np.concatenate([first_places.pop(now), places])
+        places = np.sort(places[pair[places] == now])  # merges since may have changed the others
         if not len(places):
             continue
         owner = word[places]
@@ -123,11 +128,17 @@ class ByteBpe:
     loaded: dict[str, ByteBpe] = {}
 
     def __init__(self, path: str):
-        ranks = read_ranks(path)
-        self.merges = Merges(ranks)
-        self.made = {rank: text for text, rank in ranks.items()}
+        self.ranks = read_ranks(path)
+        self.made = {rank: text for text, rank in self.ranks.items()}
         self.pattern = regex.compile(SPLIT)
-        self.pieces = Pieces(self._convert)
+
+    @cached_property
+    def merges(self) -> Merges:
+        return Merges(self.ranks)
+
+    @cached_property
+    def pieces(self) -> Pieces:
+        return Pieces(self._convert)
 
     @classmethod
     def load(cls, path: str) -> ByteBpe:
@@ -136,7 +147,8 @@ class ByteBpe:
         return cls.loaded[path]
 
     def _convert(self, pieces: list[str]) -> list[bytes]:
-        split = [self.pattern.findall(p) for p in pieces]
+        split = [[p] if p[1:].isalpha() and p[0] == " " else self.pattern.findall(p)
+                 for p in pieces]
         words = list(set().union(*split))
         ids = replay_merges([w.encode() for w in words], self.merges)
         found = {w: i.tobytes() for w, i in zip(words, ids)}
@@ -176,8 +188,8 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
         bpe = ByteBpe.load(rank_path)
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum([0, *ids.value_lengths().to_numpy()])
-            texts = pa.array(map(bpe.decode, (flat[a:b] for a, b in zip(ends, ends[1:]))),
+            flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_numpy()])
+            texts = pa.array((bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])),
                              pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts],
                                              [*batch.schema.names, "decoded"])

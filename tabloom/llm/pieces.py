@@ -10,7 +10,15 @@ from collections.abc import Callable
 BEFORE_WORD = re.compile(r"(?= \S)")
 SPARE_SPACE = re.compile(r" (?!\S)")
 MARKS = ".,;:!?"
-PIECES_KEPT = 1_200_000
+PIECES_KEPT = 500_000
+
+
+def cut(text: str) -> list[str]:
+    """The pieces of a text; all but the first follow a space, which is left out."""
+    if SPARE_SPACE.search(text):
+        head, *tail = BEFORE_WORD.split(text)
+        return [head, *(p[1:] for p in tail)]
+    return text.split(" ")
 
 
 class Pieces:
@@ -24,30 +32,27 @@ class Pieces:
         self.known: dict[str, bytes] = {}  # by the piece without the space before it
         self.marks = dict(zip(MARKS, convert(list(MARKS))))
 
-    def _learn(self, pieces: set[str]) -> list[str]:
+    def _learn(self, pieces: set[str], heads: list[str]) -> tuple[list[str], list[bytes]]:
+        """Convert ``heads`` and what is new in ``pieces``; the new ones and the heads' results."""
         new = list(pieces - self.known.keys())
         marked = [p for p in new if p[-1:] in self.marks and p[:-1].isalpha()]
-        plain = {p[:-1] for p in marked}.union(new).difference(marked, self.known)
-        words = list(plain)
-        self.known.update(zip(words, self.convert([f" {w}" for w in words])))
+        words = list({p[:-1] for p in marked}.union(new).difference(marked, self.known))
+        converted = self.convert([*(f" {w}" for w in words), *heads])
+        self.known.update(zip(words, converted))
         self.known.update([(p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked])
-        return [*words, *marked]
+        return [*words, *marked], converted[len(words):]
 
     def join(self, texts: list[str]) -> list[bytes]:
         """For each text, the joined results of its pieces."""
-        first, rest = [], []
+        heads, pieces = [], set()
         for text in texts:
-            if SPARE_SPACE.search(text):
-                head, *tail = BEFORE_WORD.split(text)
-                tail = [p[1:] for p in tail]
-            else:
-                head, *tail = text.split(" ")
-            first.append(head)
-            rest.append(tail)
-        new = self._learn(set().union(*rest))
+            head, *tail = cut(text)
+            heads.append(head)
+            pieces.update(tail)
+        new, results = self._learn(pieces, heads)
         known = self.known.__getitem__
-        result = [head + b"".join(map(known, tail))
-                  for head, tail in zip(self.convert(first), rest)]
+        # Cutting again costs less memory than keeping every piece of a batch.
+        result = [head + b"".join(map(known, cut(text)[1:])) for head, text in zip(results, texts)]
         if len(self.known) > self.kept:
             for piece in new:
                 del self.known[piece]

@@ -26,6 +26,8 @@ from tabloom.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 IDS_A_FILE = 1 << 24
+PIECES_KEPT = 1_000_000
+RUN_PIECES = 2000
 BLOCK = 1 << 20
 MAGIC = b"RANKIDS1"
 NO_ID = -(1 << 63)
@@ -100,23 +102,46 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 class IdEncoder:
-    """The tokenizer of one file, loaded once by each Python worker."""
+    """Encodes with the tokenizer of one file, loaded once by each Python worker."""
 
     loaded: dict[str, Pieces] = {}
 
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # in a text, their names are plain text
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level vocabularies write every byte as one character.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.sizes[number] = len(token)
+
     @classmethod
     def load(cls, path: str) -> Pieces:
         if path not in cls.loaded:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark deals out the cores
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_file(path)
-            tokenizer.encode_special_tokens = True  # in a text, their names are plain text
-            cls.loaded[path] = Pieces(lambda pieces: [
-                np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+            cls.loaded[path] = Pieces(cls(path).convert, PIECES_KEPT)
         return cls.loaded[path]
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
+
+    def convert(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; those that start a word go through the tokenizer in long runs."""
+        starts_word = [p[:1] == " " and p[1:2].strip() != "" for p in pieces]
+        words = [p for p, starts in zip(pieces, starts_word) if starts]
+        runs = [words[i:i + RUN_PIECES] for i in range(0, len(words), RUN_PIECES)]
+        in_words = []
+        for run, ids in zip(runs, self._encode(["".join(run) for run in runs])):
+            raw, ends = ids.tobytes(), np.cumsum([len(p.encode()) for p in run])
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+            in_words += [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+        others = self._encode([p for p, starts in zip(pieces, starts_word) if not starts])
+        words, others = iter(in_words), (ids.tobytes() for ids in others)
+        return [next(words) if starts else next(others) for starts in starts_word]
+
 
 def write_ids(docs: DataFrame, tokenizer_path: str, folder: str) -> DataFrame:
     """Encode all texts and write them to files in ascending order of ``doc_id``.
@@ -168,7 +193,7 @@ def read_ids(written: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     located = written.withColumn("first", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
-    return located.select("path", "first").repartition("path").mapInArrow(
+    return located.select("path", "first").repartition(max(written.count(), 1)).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

@@ -149,7 +149,7 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, types)
 
-    return archives.repartition("path").mapInArrow(read, schema)
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(read, schema)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
