@@ -35,7 +35,7 @@ def targets(sizes: list[int], weights: list[float], most: float = MAX_REPEATS) -
         weight = sum(weights[i] for i in free)
         full = {i for i in free if left * weights[i] / weight > most * sizes[i]}
         for i in full or free:
-            result[i] = most * sizes[i] if full else left * weights[i] / weight
+            result[i] = float(most * sizes[i]) if full else left * weights[i] / weight
         if not full:
             break
         left -= sum(result[i] for i in full)
@@ -147,19 +147,23 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     placed, uses = plan_mix(docs, **options)
     parts = pieces(placed, uses, options.get("block_words", BLOCK_WORDS)).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("skip", "words", "uses"))).alias("_parts"),
-        F.sum("words").alias("_words"), F.max("uses").alias("_most"))
-    wanted = parts.withColumnRenamed("doc_id", "_doc_id")
-    copies = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_doc_id"])).withColumn(
-        "_pass", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_most"))))
-    taken = F.filter("_parts", lambda p: p["uses"] >= F.col("_pass"))
-    chosen = copies.withColumns({"_taken": taken, "_all": words_of(F.col("text"))})
-    count = F.aggregate("_taken", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
-    some = F.array_join(F.flatten(F.transform("_taken", lambda p: F.slice(
-        F.col("_all"), (p["skip"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    mixed = chosen.withColumn("text", F.when(count == F.size("_all"), F.col("text")).otherwise(some))
+        F.max("uses").alias("_most"))
+    # In a struct, no column of the documents can clash with those of the mix.
+    held = docs.select(F.struct("*").alias("doc"))
+    copies = held.join(parts, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).withColumn(
+        "pass", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_most"))))
+    chosen = copies.withColumns({
+        "taken": F.filter("_parts", lambda p: p["uses"] >= F.col("pass")),
+        "all": words_of(F.col("doc.text"))})
+    count = F.aggregate("taken", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
+    some = F.array_join(F.flatten(F.transform("taken", lambda p: F.slice(
+        F.col("all"), (p["skip"] + 1).cast("int"), p["words"].cast("int")))), " ")
+    mixed = chosen.withColumn(
+        "text", F.when(count == F.size("all"), F.col("doc.text")).otherwise(some))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm.quality_rules import RATIOS
+from tabloom.llm.quality_rules import RATIOS, with_ratios
 from tabloom.llm.spread import settled
 from tabloom.llm.text_stats import with_text_stats
 from tabloom.sources.tables import read_table
 
-FEATURES = {**RATIOS, "log_words": F.log1p("n_words")}
+FEATURES = {**RATIOS, "log_words": "log1p(n_words)"}
 TREES = 20
 DEPTH = 3
 LASSO = 0.001
@@ -103,7 +103,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Only the text enters the score.  Null texts count as empty and get a score
     too; documents with a null id are never trained on; null labels are ignored.
     """
-    stats = settled(with_text_stats(docs.select("doc_id", "text"))).withColumns(FEATURES)
+    stats = with_ratios(settled(with_text_stats(docs.select("doc_id", "text"))), FEATURES)
     labelled = settled(
         stats.where(~held_out()).join(
             labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id"))

@@ -31,19 +31,20 @@ GOOD_TAILS = [0.9, 0.95, 0.98, 0.99, 0.995, 0.999, 1.0]
 OTHERS = ""
 
 
-def _per(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
+# What rules compare with a cutoff, as SQL over the counts of a text.
 RATIOS = {
-    "symbols_per_word": _per("n_symbols", "n_words"),
-    "capital_share": _per("n_capitals", "word_chars"),
-    "repeat_share": _per("n_repeat_words", "n_words"),
-    "repeated_lines_per_word": _per("n_dup_lines", "n_words"),
-    "word_length": _per("word_chars", "n_words"),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 
 
+def with_ratios(stats: DataFrame, ratios: dict[str, str]) -> DataFrame:
+    return stats.withColumns({name: F.expr(sql) for name, sql in ratios.items()})
+
+
 def base_failed() -> Column:
     return ((F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
@@ -133,7 +134,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     """
     known = docs.select("doc_id", F.coalesce(F.col(stratum), F.lit(OTHERS)).alias("stratum"),
                         F.col("text"))
-    stats = settled(with_text_stats(known)).withColumns(RATIOS).withColumn(
+    stats = with_ratios(settled(with_text_stats(known)), RATIOS).withColumn(
         "base_failed", base_failed())
     labelled = (stats.where(~F.col("base_failed"))
                 .join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"),
