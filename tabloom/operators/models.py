@@ -16,28 +16,22 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tabloom.operators.ordinal import dense_ordinal
 from tabloom.operators.split import key_hash
 
 
-def spread_for_training(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
-    """Give an MLlib fit about one partition per ``rows_per_partition`` rows,
-    up to one per core.
+def spread_for_training(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal training rows into ``partitions`` by a hash of their plain columns, in a fixed order.
 
-    Tree and linear learners run one task per input partition in every pass:
-    a large input read as a few row groups would leave cores idle, while
-    splitting a tiny input only adds scheduling overhead, which matters when
-    several fits run at once during tuning.  Inputs that already have enough
-    partitions are left alone.
+    Learners run one task per partition in every pass.  The default is the
+    session's number of shuffle partitions.  A row's place depends on its values
+    and that number alone, so fits that sample rows can be repeated.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    rows = df.count()
-    wanted = min(cores, max(1, -(-rows // rows_per_partition)))
-    return df.repartition(wanted) if wanted > current else df
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def class_probability(col: str = "probability", index: int = 1) -> Column:

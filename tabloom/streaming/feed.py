@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -20,17 +20,27 @@ from tabloom.streaming.io import append_table, changelog, engine_line_stream, fe
 SENSORS = ["s9", "s11", "s14", "s15"]
 
 
+def all_known(columns: list[str]) -> Column:
+    """True where none of the columns is null or NaN."""
+    known = F.lit(True)
+    for name in columns:
+        known = known & F.col(name).isNotNull() & ~F.isnan(F.col(name).cast("double"))
+    return known
+
+
 def score_stream(spark: SparkSession, feed_dir: str, model_path: str, out_path: str,
                  checkpoint: str, name: str = "predicted_rul",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Score arriving engine lines with a saved pipeline (loaded once).
 
     Appends (id, cycle, prediction) to Parquet at ``out_path`` and registers it
-    as view ``name``; returns the final table.
+    as view ``name``; returns the final table.  Every delivered row is there; the
+    prediction is null where a feature is missing.
     """
     model = PipelineModel.load(model_path)
     stream = engine_line_stream(spark, feed_dir, max_files_per_trigger)
-    scored = model.transform(stream).select("id", "cycle", "prediction")
+    scored = model.transform(stream).select("id", "cycle", F.when(
+        all_known(model.stages[0].getInputCols()), F.col("prediction")).alias("prediction"))
     append_table(scored, out_path, checkpoint, name)
     return spark.table(name)
 
