@@ -7,6 +7,6 @@ from pyspark.sql import functions as F
 
 
 def normalise_label(col: Column | str) -> Column:
-    """Trim surrounding spaces and lower-case, so 'Albiflora ' equals 'albiflora'."""
+    """Trim surrounding white space and lower-case, so 'Albiflora ' equals 'albiflora'."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\r\f\v")))

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tabloom.functions.labels import normalise_label
 from tabloom.sources import delimited, staging
 from tabloom.sources.schemas import IMPRESSION_SCHEMA
 
@@ -63,3 +64,16 @@ def test_inferred_subscriber_types(spark, tmp_path, sf001):
     assert staged.count() == src.count()
     assert staged.where(F.isnan("voice_minutes")).count() == src.where(
         F.isnan("voice_minutes")).count()
+
+
+def test_empty_strings_and_nulls_stay_apart(spark, tmp_path):
+    df = spark.createDataFrame([("", 1), (None, 2), ("a", None)], "name string, n int")
+    df.write.option("header", True).csv(str(tmp_path / "csv"))
+    for got in (delimited.read_csv(spark, str(tmp_path / "csv"), df.schema),
+                delimited.read_inferred(spark, str(tmp_path / "csv"))):
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, df.collect()))
+
+
+def test_labels_lose_all_white_space_around_them(spark):
+    df = spark.createDataFrame([("\t Albiflora \r\n",)], "species string")
+    assert df.select(normalise_label("species").alias("s")).first().s == "albiflora"
