@@ -35,8 +35,9 @@ def spread_for_training(df: DataFrame, partitions: int | None = None) -> DataFra
 
 
 def class_probability(col: str = "probability", index: int = 1) -> Column:
-    """Probability of class ``index`` from an MLlib probability vector."""
-    return vector_to_array(F.col(col))[index]
+    """Probability of class ``index`` from an MLlib probability vector; 0 for a class
+    that the training data lacked."""
+    return F.coalesce(F.get(vector_to_array(F.col(col)), F.lit(index)), F.lit(0.0))
 
 
 def max_probability(col: str = "probability") -> Column:
@@ -97,12 +98,35 @@ def importance_table(slots: DataFrame, importances: DataFrame) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"))
 
 
-def save_model(model, path: str) -> str:
-    """Save a fitted model or pipeline, replacing earlier output."""
+def data_version(table: DataFrame) -> str:
+    """A digest of the files that ``table`` is read from: their paths, sizes and times of change."""
+    files = table.select("_metadata.file_path", "_metadata.file_size",
+                         "_metadata.file_modification_time").distinct()
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64(*files.columns)).alias("digest")).first()
+    return f"{row['n']}:{row['digest']}"
+
+
+def save_model(model, path: str, trained_on: str = "") -> str:
+    """Save a fitted model or pipeline, replacing earlier output.
+
+    ``trained_on`` is the version of the training data.  It is written last, so a
+    model without it was cut short.
+    """
     model.write().overwrite().save(path)
+    SparkSession.active().createDataFrame([(trained_on,)], "version string").write.parquet(
+        f"{path}/trained_on")
     return path
 
 
+def is_current(spark: SparkSession, path: str, trained_on: str) -> bool:
+    """Whether ``path`` holds a complete model that was trained on that version of the data."""
+    if not path_exists(spark, f"{path}/trained_on"):
+        return False
+    row = spark.read.schema("version string").parquet(f"{path}/trained_on").first()
+    return row is not None and row["version"] == trained_on
+
+
 def load_pipeline(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabloom.streaming.io import append_table, changelog, engine_line_stream, feed_stream, latest
@@ -28,20 +29,29 @@ def all_known(columns: list[str]) -> Column:
     return known
 
 
-def score_stream(spark: SparkSession, feed_dir: str, model_path: str, out_path: str,
-                 checkpoint: str, name: str = "predicted_rul",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score arriving engine lines with a saved pipeline (loaded once).
+def start_scoring(spark: SparkSession, feed_dir: str, model_path: str, out_path: str,
+                  checkpoint: str, name: str = "predicted_rul",
+                  max_files_per_trigger: int | None = None, wait: bool = False) -> StreamingQuery:
+    """Score engine lines as they arrive, with a saved pipeline (loaded once).
 
-    Appends (id, cycle, prediction) to Parquet at ``out_path`` and registers it
-    as view ``name``; returns the final table.  Every delivered row is there; the
-    prediction is null where a feature is missing.
+    Appends (id, cycle, prediction) to Parquet at ``out_path``; view ``name`` shows
+    every finished batch while the stream runs.  Every delivered row is there; the
+    prediction is null where a feature is missing.  With ``wait`` the stream ends
+    with the files that are there now.
     """
     model = PipelineModel.load(model_path)
     stream = engine_line_stream(spark, feed_dir, max_files_per_trigger)
     scored = model.transform(stream).select("id", "cycle", F.when(
         all_known(model.stages[0].getInputCols()), F.col("prediction")).alias("prediction"))
-    append_table(scored, out_path, checkpoint, name)
+    return append_table(scored, out_path, checkpoint, name, available_now=wait, wait=wait)
+
+
+def score_stream(spark: SparkSession, feed_dir: str, model_path: str, out_path: str,
+                 checkpoint: str, name: str = "predicted_rul",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The scores of all lines delivered so far, as ``start_scoring`` writes them."""
+    start_scoring(spark, feed_dir, model_path, out_path, checkpoint, name,
+                  max_files_per_trigger, wait=True)
     return spark.table(name)
 
 
@@ -110,63 +120,39 @@ def arrivals_by_hour_stream(spark: SparkSession, feed_dir: str, log_path: str,
     return hourly_rollup(latest(spark, log_path, ["window_start", "window_end", "id", "cycle"]))
 
 
-# Arrival instants cross into pandas as epoch microseconds, so that no
-# session time zone (or daylight-saving fold) can reorder them.
-LATEST_SCHEMA = ("id long, last_cycle int, readings long, distinct_cycles long, "
-                 "last_arrived_us long, s9 float, s11 float, s14 float, s15 float")
-LATEST_STATE = ("last_cycle int, readings long, cycles array<int>, last_arrived_us long, "
-                "s9 float, s11 float, s14 float, s15 float")
+def engine_cells(feed: DataFrame) -> DataFrame:
+    """Deliveries per (id, cycle), the last arrival and the sensors: one small state
+    entry per reading, however long an engine lives."""
+    return feed.groupBy("id", "cycle").agg(
+        F.count(F.lit(1)).alias("n"), F.max("arrived_at").alias("arrived_at"),
+        F.max(F.struct(*SENSORS)).alias("sensors"))
 
 
-def _latest_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a micro-batch of one engine into its state; a lower cycle never
-    replaces a higher one, so late rows cannot roll the engine back."""
-    if state.exists:
-        last_cycle, readings, cycles, last_at, *sensors = state.get
-        cycles = set(cycles)
-    else:
-        last_cycle, readings, cycles, last_at, sensors = None, 0, set(), None, [None] * 4
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        readings += len(pdf)
-        cycles.update(int(c) for c in pdf["cycle"])
-        top = pdf.loc[pdf["cycle"] == pdf["cycle"].max()].iloc[0]
-        if last_cycle is None or int(top["cycle"]) > last_cycle:
-            last_cycle = int(top["cycle"])
-            sensors = [None if pd.isna(top[s]) else float(top[s]) for s in SENSORS]
-        batch_last = int(pdf["arrived_us"].max())
-        last_at = batch_last if last_at is None else max(int(last_at), batch_last)
-    state.update((last_cycle, readings, sorted(cycles), last_at, *sensors))
-    yield pd.DataFrame([{"id": key[0], "last_cycle": last_cycle, "readings": readings,
-                         "distinct_cycles": len(cycles), "last_arrived_us": last_at,
-                         **dict(zip(SENSORS, sensors))}])
+def engine_rollup(cells: DataFrame) -> DataFrame:
+    """Per engine: highest cycle, readings, distinct cycles, last arrival and the
+    sensors of the highest cycle.  Late rows cannot roll an engine back."""
+    per = cells.groupBy("id").agg(
+        F.max("cycle").alias("last_cycle"), F.sum("n").alias("readings"),
+        F.count("cycle").alias("distinct_cycles"), F.max("arrived_at").alias("last_arrived_at"),
+        F.max_by("sensors", "cycle").alias("_s"))
+    return per.select("id", "last_cycle", "readings", "distinct_cycles", "last_arrived_at",
+                      *[F.col(f"_s.{s}").alias(s) for s in SENSORS])
 
 
 def latest_state_stream(spark: SparkSession, feed_dir: str, log_path: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per engine: highest cycle, readings, distinct cycles, last arrival and
-    the sensors of the highest cycle, kept in per-engine state."""
-    stream = feed_stream(spark, feed_dir, max_files_per_trigger).select(
-        "id", "cycle", F.unix_micros("arrived_at").alias("arrived_us"), *SENSORS)
-    states = stream.groupBy("id").applyInPandasWithState(
-        _latest_update, LATEST_SCHEMA, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    changelog(states, log_path, checkpoint, "engine_latest_state")
-    final = latest(spark, log_path, ["id"])
-    return final.select("id", "last_cycle", "readings", "distinct_cycles",
-                        F.timestamp_micros("last_arrived_us").alias("last_arrived_at"), *SENSORS)
+    """The latest state of each engine."""
+    cells = engine_cells(feed_stream(spark, feed_dir, max_files_per_trigger))
+    changelog(cells, log_path, checkpoint, "engine_latest_state")
+    return engine_rollup(latest(spark, log_path, ["id", "cycle"]))
 
 
 def latest_state_batch(df: DataFrame) -> DataFrame:
-    per = df.groupBy("id").agg(
-        F.max("cycle").alias("last_cycle"), F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("cycle").alias("distinct_cycles"),
-        F.max("arrived_at").alias("last_arrived_at"),
-        F.max_by(F.struct(*SENSORS), "cycle").alias("_s"))
-    return per.select("id", "last_cycle", "readings", "distinct_cycles", "last_arrived_at",
-                      *[F.col(f"_s.{s}").alias(s) for s in SENSORS])
+    return engine_rollup(engine_cells(df))
 
 
+# Arrival instants cross into pandas as epoch microseconds, so that no
+# session time zone (or daylight-saving fold) can reorder them.
 LATE_SCHEMA = "id long, cycle int, arrived_us long, source_file string, ahead_cycle int"
 LATE_STATE = "times array<long>, maxima array<int>"
 

@@ -4,12 +4,13 @@ Sources read a directory of arriving files with a declared schema (file
 streams cannot infer).  Sinks are checkpointed, so a stop and restart neither
 loses nor repeats a file:
 
-* ``append_table``: a Parquet file sink for append-only results, exposed as a
-  named temporary view that can be queried while the stream runs.
-* ``changelog``: for keyed aggregates in update mode, each micro-batch's
-  changed rows are written to their own ``batch_id=N`` folder (overwritten
-  on replay, so the write is idempotent); ``latest`` folds the log into the
-  current value per key.
+* ``append_table``: Parquet files of append-only results, exposed as a named
+  temporary view that can be queried while the stream runs.
+* ``changelog``: the changed rows of keyed aggregates in update mode; ``latest``
+  folds the log into the current value per key.
+
+Both write each micro-batch to its own ``batch_id=N`` folder, which a replay
+overwrites.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.operators.models import path_exists
 from tabloom.sources.schemas import ENGINE_LINE_SCHEMA, ENGINE_PAD_FIELDS, FEED_SCHEMA
 
 
@@ -51,13 +53,27 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 def append_table(stream: DataFrame, path: str, checkpoint: str, name: str,
                  available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Append the stream to Parquet at ``path`` and register view ``name`` over it."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint).queryName(name))
+    """Append the stream to Parquet at ``path``, one folder per micro-batch.
+
+    View ``name`` holds all finished batches, earlier runs included.  It is there
+    from the start and grows with each batch, so it can be queried meanwhile.
+    """
+    spark, schema = stream.sparkSession, stream.schema
+
+    def show() -> None:
+        done = (spark.read.schema(schema).parquet(path).select(*schema.names)
+                if path_exists(spark, path) else spark.createDataFrame([], schema))
+        done.createOrReplaceTempView(name)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        show()
+
+    show()
+    writer = (stream.writeStream.outputMode("append").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = _finish(writer.start(), wait)
-    stream.sparkSession.read.parquet(path).createOrReplaceTempView(name)
-    return query
+    return _finish(writer.start(), wait)
 
 
 def changelog(stream: DataFrame, path: str, checkpoint: str, name: str,
