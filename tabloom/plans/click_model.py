@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from tabloom.operators.encode import CODE_SUFFIX, code_columns, frequency_indexer
 from tabloom.operators.metrics import exact_auc
 from tabloom.operators.models import (class_probability, importance_table, load_pipeline,
-                                      model_location, path_exists, save_model, slot_table,
-                                      spread_for_training, vector_rows)
+                                      data_version, is_current, model_location, save_model,
+                                      slot_table, spread_for_training, vector_rows)
 from tabloom.operators.split import split_by_key
 from tabloom.functions import serving_day
-from tabloom.plans.clicks import LABEL, SEED, chosen_feature_names, impressions, with_hour_of_day
+from tabloom.plans.clicks import (LABEL, SEED, chosen_feature_names, chosen_features,
+                                  distinct_profile_of, impressions, rate_by_banner_position,
+                                  rate_by_hour_of_day, with_hour_of_day)
 from tabloom.session import work_path
 
 # Spark SQL form of the hour-of-day derivation, for the saved featuriser.
@@ -66,9 +68,9 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
         "predicted", F.when(F.col("p_click") > 0.5, 1.0).otherwise(0.0))
 
 
-def train_and_split(spark: SparkSession, df: DataFrame):
-    """Choose features on all rows, split by id, fit on the training side."""
-    features = chosen_feature_names(df)
+def train_and_split(spark: SparkSession, df: DataFrame, features: list[str] | None = None):
+    """Choose features on all rows unless they are given, split by id, fit on the training side."""
+    features = features or chosen_feature_names(df)
     train, test = split_by_key(df, ["id"], 0.3, SEED)
     model = fit_click_model(train, features)
     return model, features, train, test
@@ -144,26 +146,29 @@ def click_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return importances(spark, model, test)
 
 
-def run_click_job(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFrame:
+def run_click_job(spark: SparkSession, raw: DataFrame, work_dir: str,
+                  model_path: str | None = None, trained_on: str = "") -> DataFrame:
     """The click job end to end over a raw impressions table.
 
-    Stages the raw rows as Parquet (replacing earlier output), writes the
-    click-rate and feature-choice reports, trains on the training side, saves
-    featuriser and model together, reloads them to score the test side, and
-    writes the importance table.  Returns one summary row.
+    Stages the raw rows as Parquet (replacing earlier output), trains on the
+    training side, saves featuriser and model together to ``model_path`` (by
+    default below ``work_dir``) with the version of their data, and reloads them
+    to score the test side.  The reports go to ``work_dir/reports``: click rates by
+    banner position and by hour, distinct counts of all columns, the features
+    chosen from them, and the importance of each.  Returns one summary row.
     """
     staged_path = f"{work_dir}/impressions"
     raw.write.mode("overwrite").parquet(staged_path)
     df = spark.read.parquet(staged_path)
     reports = f"{work_dir}/reports"
-    by_pos = df.groupBy("banner_pos").agg(F.count("banner_pos").alias("impressions"),
-                                          F.sum(LABEL).cast("long").alias("clicks"))
-    by_pos.write.mode("overwrite").parquet(f"{reports}/ctr_by_banner_position")
-    hr = with_hour_of_day(df).groupBy("hr").agg(F.sum(LABEL).cast("long").alias("clicks"),
-                                                F.count("hour").alias("hour_count"))
-    hr.write.mode("overwrite").parquet(f"{reports}/ctr_by_hour_of_day")
-    model, features, train, test = train_and_split(spark, df)
-    model_path = save_model(model, f"{work_dir}/model")
+    for name, report in {"ctr_by_banner_position": rate_by_banner_position(df),
+                         "ctr_by_hour_of_day": rate_by_hour_of_day(df),
+                         "distinct_profile": distinct_profile_of(df).drop("position"),
+                         "chosen_features": chosen_features(df)}.items():
+        report.write.mode("overwrite").parquet(f"{reports}/{name}")
+    chosen = spark.read.parquet(f"{reports}/chosen_features").orderBy("slot").collect()
+    model, features, train, test = train_and_split(spark, df, [r["column_name"] for r in chosen])
+    model_path = save_model(model, model_path or f"{work_dir}/model", trained_on)
     reloaded = load_pipeline(model_path)
     scored = score(reloaded, test)
     importances(spark, reloaded, test).write.mode("overwrite").parquet(
@@ -176,17 +181,28 @@ def run_click_job(spark: SparkSession, raw: DataFrame, work_dir: str) -> DataFra
 
 
 def click_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The click job over the impressions table of ``tables_dir``."""
-    return run_click_job(spark, impressions(spark, tables_dir),
-                          work_path(spark, "click_job", fresh=True))
+    """The click job over the impressions table of ``tables_dir``.
+
+    Its model replaces the one that ``click_batch_scoring`` uses for these tables.
+    """
+    table = impressions(spark, tables_dir)
+    return run_click_job(spark, table, work_path(spark, "click_job", fresh=True),
+                         model_home(spark, tables_dir), data_version(table))
+
+
+def model_home(spark: SparkSession, tables_dir: str) -> str:
+    """Where the click job keeps its model of these tables."""
+    return model_location(work_path(spark, "models"), tables_dir, "click")
 
 
 def saved_click_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> str:
-    """Path of the click job's saved pipeline for these tables, training it if absent."""
-    path = model_path or model_location(work_path(spark, "models"), tables_dir, "click")
-    if not path_exists(spark, f"{path}/metadata"):
-        model, _, _, _ = train_and_split(spark, impressions(spark, tables_dir))
-        save_model(model, path)
+    """Path of the click job's saved pipeline for these tables, trained now if there is
+    none or the data have changed since."""
+    path, table = model_path or model_home(spark, tables_dir), impressions(spark, tables_dir)
+    version = data_version(table)
+    if not is_current(spark, path, version):
+        model, _, _, _ = train_and_split(spark, table)
+        save_model(model, path, version)
     return path
 
 

@@ -41,13 +41,12 @@ def impressions_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("id", "hour", hour_of_day("hour").alias("hr"))
 
 
-def ctr_by_banner_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_by_banner_position(df: DataFrame) -> DataFrame:
     """Clicks per impression for each banner position; null is its own group.
 
     The denominator counts non-null positions, so the null group has no
     impressions and a null rate, but keeps its clicks.
     """
-    df = impressions(spark, tables_dir)
     agg = df.groupBy("banner_pos").agg(
         F.count("banner_pos").alias("impressions"),
         F.sum(LABEL).cast("long").alias("clicks"))
@@ -55,15 +54,22 @@ def ctr_by_banner_position(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               F.col("impressions")))
 
 
-def ctr_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ctr_by_banner_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rate_by_banner_position(impressions(spark, tables_dir))
+
+
+def rate_by_hour_of_day(df: DataFrame) -> DataFrame:
     """Clicks per hour of day; the denominator counts non-null raw hours."""
-    df = with_hour_of_day(impressions(spark, tables_dir))
-    agg = df.groupBy("hr").agg(F.sum(LABEL).cast("long").alias("clicks"),
-                               F.count("hour").alias("hour_count"))
+    agg = with_hour_of_day(df).groupBy("hr").agg(F.sum(LABEL).cast("long").alias("clicks"),
+                                             F.count("hour").alias("hour_count"))
     return agg.withColumn("ctr", F.try_divide(F.col("clicks").cast("double"),
                                               F.col("hour_count")))
 
 
+def ctr_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rate_by_hour_of_day(impressions(spark, tables_dir))
+
+
 def click_rate_by_position_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-way click-rate table: banner position by hour of day.
 
@@ -140,11 +146,16 @@ def click_rate_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_univariate_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact ROC area of each integer column taken alone as a click score."""
+    """Exact ROC area of each integer column taken alone as a click score.
+
+    A column without values has no rows and a null area.
+    """
     df = with_hour_of_day(impressions(spark, tables_dir))
     long = melt_as_text(df, SCORE_COLUMNS, keep=[LABEL]).where(F.col("value").isNotNull())
     scored = long.select("column_name", F.col("value").cast("long").alias("score"), LABEL)
-    return exact_auc(scored, "score", LABEL, group_col="column_name")
+    names = spark.createDataFrame([(c,) for c in SCORE_COLUMNS], "column_name string")
+    return names.join(exact_auc(scored, "score", LABEL, group_col="column_name"),
+                      "column_name", "left").na.fill(0, ["rows", "positives"])
 
 
 def impressions_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,10 +281,12 @@ s AS (SELECT column_name, score, sum(CASE WHEN click = 1 THEN 1 ELSE 0 END) AS p
       FROM long GROUP BY column_name, score),
 c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY column_name ORDER BY score
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_before FROM s)
-SELECT column_name, CAST(sum(pos) + sum(neg) AS BIGINT) AS rows, CAST(sum(pos) AS BIGINT) AS positives,
+SELECT column_name, CAST(coalesce(sum(pos) + sum(neg), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives,
        CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
             ELSE sum(pos * (neg_before + neg * 0.5)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
-FROM c GROUP BY column_name
+FROM (VALUES """ + ", ".join(f"('{c}')" for c in SCORE_COLUMNS) + """) n(column_name)
+LEFT JOIN c USING (column_name) GROUP BY column_name
 """
 
 IMPRESSIONS_DEDUP_SQL = "SELECT DISTINCT * FROM ad_impressions"

@@ -54,3 +54,11 @@ def test_approx_profile_within_bound(spark, sf001):
     assert len(approx) == 24
     for r in approx:
         assert abs(r.approx_distinct - exact[r.column_name]) <= max(2, 0.05 * exact[r.column_name])
+
+
+def test_column_without_values_keeps_its_row(spark, sf0001, tmp_path):
+    df = clicks.impressions(spark, sf0001).withColumn("C20", F.lit(None).cast("int"))
+    df.write.parquet(str(tmp_path / "ad_impressions.parquet"))
+    got = {r.column_name: r for r in clicks.click_univariate_auc(spark, str(tmp_path)).collect()}
+    assert sorted(got) == sorted(clicks.SCORE_COLUMNS)
+    assert tuple(got["C20"]) == ("C20", 0, 0, None)

@@ -3,9 +3,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabloom.operators.models import load_pipeline, save_model
+from tabloom.operators.models import class_probability, data_version, load_pipeline, save_model
 from tabloom.plans import churn_model, click_model, clicks, flower_model, rul_model
 from tabloom.plans.flowers import MEASUREMENTS
 
@@ -179,3 +180,37 @@ def test_batch_scoring_ignores_partitioning(spark, click_fit, tmp_path, sf001):
     assert a.count() == df.count()
     assert Counter((str(r.id), r.probability, r.prediction) for r in a.collect()) == Counter(
         (str(r.id), r.probability, r.prediction) for r in b.collect())
+
+
+def test_click_job_delivers_reports_and_the_model_that_scores(spark, sf0001, tmp_path):
+    tables, work = str(tmp_path / "tables"), str(tmp_path / "job")
+    table = f"{tables}/ad_impressions.parquet"
+    clicks.impressions(spark, sf0001).write.parquet(table)
+    df, home = clicks.impressions(spark, tables), str(tmp_path / "model")
+    summary = click_model.run_click_job(spark, df, work, home, data_version(df)).first()
+    assert summary.rows_read == df.count()
+
+    def report(name):
+        return spark.read.parquet(f"{work}/reports/{name}")
+
+    for name, query in {"ctr_by_banner_position": clicks.ctr_by_banner_position,
+                        "ctr_by_hour_of_day": clicks.ctr_by_hour_of_day,
+                        "distinct_profile": clicks.impressions_distinct_profile,
+                        "chosen_features": clicks.low_cardinality_columns}.items():
+        want = query(spark, tables)
+        assert report(name).columns == want.columns
+        assert sorted(map(str, report(name).collect())) == sorted(map(str, want.collect()))
+    assert report("feature_importance").count() == summary.features
+
+    def saved_uid():
+        return load_pipeline(click_model.saved_click_model(spark, tables, home)).uid
+
+    first = saved_uid()
+    assert saved_uid() == first
+    df.limit(1500).write.mode("append").parquet(table)
+    assert saved_uid() != first
+
+
+def test_absent_class_has_no_chance(spark):
+    one_class = spark.createDataFrame([(Vectors.dense([1.0]),)], ["probability"])
+    assert one_class.select(class_probability().alias("p")).first().p == 0.0
