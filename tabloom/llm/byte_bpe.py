@@ -27,6 +27,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 RANK_FILE = "byte_bpe_50k.tiktoken"
 NEVER = 1 << 31
 WALL, GONE = -1, -2
+DECODED_ROWS = 1000
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -162,6 +163,31 @@ class ByteBpe:
         return b"".join(map(self.made.__getitem__, ids))
 
 
+def _encoded(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
+    coded = bpe.encode(batch.column("text").to_pylist())
+    ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
+    ids = pa.array(np.frombuffer(b"".join(coded), "<i4"))
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), ids)],
+        ["doc_id", "ids"])
+
+
+def _decoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for at in range(0, batch.num_rows, DECODED_ROWS):
+        part = batch.slice(at, DECODED_ROWS)
+        ids = part.column("ids")
+        flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_numpy()])
+        texts = pa.array((bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])),
+                         pa.binary())
+        yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+
+
+def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Ids and texts, null texts as empty ones, and the type of the ids."""
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+            docs.schema["doc_id"].dataType.simpleString())
+
+
 def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     """``doc_id`` and ``ids``, the tokens of the whole text; null counts as empty.
 
@@ -170,16 +196,10 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(rank_path)
         for batch in batches:
-            coded = bpe.encode(batch.column("text").to_pylist())
-            ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(coded), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), ids)],
-                ["doc_id", "ids"])
+            yield _encoded(bpe, batch)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(run, f"doc_id {kind}, ids array<int>"))
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -187,21 +207,27 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(rank_path)
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_numpy()])
-            texts = pa.array((bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])),
-                             pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts],
-                                             [*batch.schema.names, "decoded"])
+            yield from _decoded(bpe, batch)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
         run, f"doc_id {kind}, ids array<int>, decoded binary")
 
 
+def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker a task instead of two."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe.load(rank_path)
+        for batch in batches:
+            yield from _decoded(bpe, _encoded(bpe, batch))
+
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
+
+
 def token_report(docs: DataFrame, rank_path: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    return decode(encode(docs, rank_path), rank_path).select(
+    return round_trip(docs, rank_path).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256)
         .alias("ids_sha256"),
