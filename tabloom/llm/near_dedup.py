@@ -4,27 +4,30 @@ A text is a weighted set of five-word shingles.  Every unit of a shingle's weigh
 is a region that darts hit in an order fixed by the shingle alone; each dart
 belongs to one of the signature's coordinates, and the earliest dart of each
 coordinate stays.  Two texts agree in a coordinate as often as they are similar.
+Texts that agree in a band of coordinates are compared by their shingles.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.llm.links import components
-from tabloom.llm.spread import join_spread, settled
+from tabloom.llm.spread import join_spread, matching, settled
 from tabloom.llm.text_stats import words_of
 from tabloom.sources.tables import read_table
 
 SHINGLE = 5
-COORDINATES = 128
-COARSE_WIDTH, COARSE_BANDS = 4, 16
-FINE_WIDTH, FINE_BANDS = 16, 200
+SIMILAR = 0.8
+BANDS, WIDTH = 18, 7
+COORDINATES = BANDS * WIDTH
+HUBS = 8
 SEED = 5
 UNHIT = np.uint64(2**64 - 1)
 
@@ -37,6 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 POWERS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = np.random.default_rng(SEED).integers(1, 1 << 63, (BANDS, WIDTH), np.uint64) | np.uint64(1)
 
 
 def regions(words: np.ndarray) -> np.ndarray:
@@ -89,79 +93,114 @@ def throw_darts(texts: list[np.ndarray], coordinates: int = COORDINATES) -> np.n
     return result
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``signature`` (binary) of whole texts; null for texts without words."""
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """A key for each band (column) of each signature (row): equal keys, equal coordinates."""
+    bands = mix(signatures.astype(np.uint64)).reshape(-1, BANDS, WIDTH)
+    return (bands * FACTORS).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _hashed_words(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.transform(
+        words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w)).alias("words"))
+
+
+def _regions(batch: pa.RecordBatch) -> list[np.ndarray | None]:
+    words = batch.column("words")
+    flat = words.flatten().to_numpy().view(np.uint64)
+    ends = np.cumsum(words.value_lengths().to_numpy())
+    return [regions(w) if len(w) else None for w in np.split(flat, ends[:-1])]
+
+
+def _digest(text: np.ndarray) -> bytes:
+    return hashlib.blake2b(text.tobytes(), digest_size=16).digest()
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest`` of all shingles and ``keys`` of the bands; the last two are
+    null for texts without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("words")
-            flat = words.flatten().to_numpy().view(np.uint64)
-            ends = np.cumsum(words.value_lengths().to_numpy())
-            texts = [regions(w) if len(w) else None for w in np.split(flat, ends[:-1])]
-            found = iter(throw_darts([t for t in texts if t is not None]))
+            texts = _regions(batch)
+            found = iter(band_keys(throw_darts([t for t in texts if t is not None])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
-                 pa.array((None if t is None else next(found).tobytes() for t in texts),
-                          pa.binary())], ["doc_id", "signature"])
+                 pa.array((None if t is None else _digest(t) for t in texts), pa.binary()),
+                 pa.array((None if t is None else next(found) for t in texts),
+                          pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.transform(
-        words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w)).alias("words")
-    ).mapInArrow(run, f"doc_id {kind}, signature binary")
+    return _hashed_words(docs).mapInArrow(run, f"doc_id {kind}, digest binary, keys array<bigint>")
 
 
-def with_company(texts: DataFrame) -> DataFrame:
-    """The texts that share a run of four coordinates with any other text."""
-    width = 4 * COARSE_WIDTH
-    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
-                     for i in range(COARSE_BANDS)])
-    rows = settled(texts.select("node", F.explode(keys).alias("key")))
-    shared = settled(rows.groupBy("key").count().where("count > 1").select("key"))
-    return texts.join(join_spread(rows, shared, ["key"]).select("node").distinct(), "node")
-
-
-def fine_keys(texts: DataFrame) -> DataFrame:
-    """``node`` and ``key``: equal keys mean agreement in 16 drawn coordinates."""
-    rng = np.random.default_rng(SEED)
-    factors = np.zeros((COORDINATES, FINE_BANDS), np.uint64)
-    for band in range(FINE_BANDS):
-        drawn = rng.choice(COORDINATES, FINE_WIDTH, replace=False)
-        factors[drawn, band] = rng.integers(1, 1 << 63, FINE_WIDTH, np.uint64) | np.uint64(1)
-
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``digest`` and ``held``, the shingles as 32-bit hashes, of each distinct text with words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32)
-            keys = mix(held.reshape(-1, COORDINATES).astype(np.uint64)) @ factors
+            texts = [t for t in _regions(batch) if t is not None]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("node").to_numpy(), FINE_BANDS)),
-                 pa.array(keys.ravel().view(np.int64))], ["node", "key"])
+                [pa.array(map(_digest, texts), pa.binary()),
+                 pa.array((np.unique(t.astype(np.uint32)).view(np.int32) for t in texts),
+                          pa.list_(pa.int32()))], ["digest", "held"])
+
+    return (_hashed_words(docs).mapInArrow(run, "digest binary, held array<int>")
+            .dropDuplicates(["digest"]))
+
 
-    return texts.select("node", "signature").mapInArrow(run, "node bigint, key bigint")
+def candidates(texts: DataFrame) -> DataFrame:
+    """``node`` and ``hub``: pairs of texts to compare, from their ``keys``.
+
+    Each key draws up to eight of its texts as hubs, and all its texts are compared
+    with these.  So up to nine texts with a key are all compared with each other.  Of
+    more, the number of pairs grows no faster than that of texts; as every key draws
+    anew, texts that share several keys meet other hubs in each.
+    """
+    rows = texts.select("node", F.explode("keys").alias("key"))
+    shared = settled(rows.groupBy("key").count().where("count > 1").select("key"))
+    keys = settled(join_spread(rows, shared, ["key"]))
+    drawn = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
+    hubs = settled(keys.withColumn("place", F.row_number().over(drawn))
+                   .where(F.col("place") <= HUBS)
+                   .groupBy("key").agg(F.collect_list("node").alias("hubs")))
+    # Two hubs of a key are one pair, not two.
+    return settled(join_spread(keys, hubs, ["key"]).select(
+        "node", F.explode("hubs").alias("hub"), F.array_contains("hubs", F.col("node")).alias("both"))
+        .where("node > hub or node < hub and not both").select("node", "hub").distinct())
+
+
+def similar_pairs(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a`` and ``b``: the candidates whose shingles overlap by at least 0.8."""
+    pairs = candidates(texts)
+    nodes = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    wanted = settled(texts.join(nodes, "node").select("node", "digest", "some_id"))
+    held = settled(shingle_sets(matching(docs, wanted.select(F.col("some_id").alias("doc_id"))))
+                   .join(wanted, "digest").select("node", "held"))
+    both = join_spread(pairs, held.select(F.col("node").alias("hub"), F.col("held").alias("other")),
+                       ["hub"]).join(held, "node")
+    common = F.size(F.array_intersect("held", "other"))
+    return both.where(common / (F.size("held") + F.size("other") - common) >= SIMILAR).select(
+        F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
 
-    Two texts are linked when they agree in any of 200 draws of 16 coordinates.
-    That holds for over 99% of pairs with a similarity of 0.8, for half of those at
-    0.7 and for next to none below 0.5.  Groups are all texts that links connect;
-    the document with the largest ``doc_id`` stays, one row only where rows repeat
-    an id.  Texts without words, null included, are in no group.
+    Two texts are linked when their weighted sets of shingles have a similarity of at
+    least 0.8.  Texts are compared when they agree in a band of seven coordinates, which
+    holds for over 98% of pairs with a similarity of 0.8.  Groups are all texts that
+    links connect; the document with the largest ``doc_id`` stays, one row only where
+    rows repeat an id.  Texts without words, null included, are in no group.
 
-    Copies share a signature and count as one text.  Texts that share no key of
-    four coordinates with another are set aside before the finer keys are made.
+    Texts with the same shingles count as one.
     """
-    known = settled(signatures(docs)).withColumn("row", F.monotonically_increasing_id())
-    texts = settled(known.where("signature is not null").groupBy("signature")
-                    .agg(F.min("row").alias("node")))
-    keys = settled(fine_keys(with_company(texts)))
-    hubs = settled(keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"))
-    links = join_spread(keys, hubs, ["key"]).select(
-        F.col("node").alias("a"), F.col("hub").alias("b"))
+    known = settled(keyed(docs)).withColumn("row", F.monotonically_increasing_id())
+    texts = settled(known.where("digest is not null").groupBy("digest").agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("some_id"),
+        F.any_value("keys").alias("keys")))
+    links = similar_pairs(docs, texts)
     linked = components(links)
     rooted = settled(texts.join(linked.withColumnRenamed("a", "node"), "node", "left").select(
-        "signature", F.coalesce("b", "node").alias("root")))
-    placed = settled(join_spread(known, rooted, ["signature"], "left").select(
+        "digest", F.coalesce("b", "node").alias("root")))
+    placed = settled(join_spread(known.drop("keys"), rooted, ["digest"], "left").select(
         "doc_id", "row", F.coalesce("root", -1 - F.col("row")).alias("root")))
     groups = settled(placed.groupBy("root").agg(
         F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size")))

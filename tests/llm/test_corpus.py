@@ -253,6 +253,29 @@ def test_near_copies(docs, empty):
     assert near_dedup.find_near_copies(empty).isEmpty()
 
 
+def near_pair(rng, shared, own):
+    """Two texts of 20-word passages, ``shared`` of them in both and ``own`` in each alone."""
+    common = [sentence(rng, 20) for _ in range(shared)]
+    return [" ".join(common + [sentence(rng, 20) for _ in range(own)]) for _ in range(2)]
+
+
+def similarity(a, b):
+    a, b = ({tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (a.split(), b.split()))
+    return len(a & b) / len(a | b)
+
+
+def test_only_texts_from_the_limit_on_are_linked(spark):
+    rng = random.Random(6)
+    pairs = [near_pair(rng, shared, 3) for shared in (20, 21, 22, 26, 27, 28) for _ in range(15)]
+    rows = [(2 * i + j, text) for i, pair in enumerate(pairs) for j, text in enumerate(pair)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sizes = {r.doc_id: r.group_size for r in near_dedup.find_near_copies(docs).collect()}
+    below = [i for i, pair in enumerate(pairs) if similarity(*pair) < 0.8]
+    assert 40 < len(below) < 50 and all(similarity(*pairs[i]) > 0.75 for i in below)
+    assert all(sizes[2 * i] == 1 for i in below)
+    assert sum(sizes[2 * i] == 2 for i in range(len(pairs))) >= len(pairs) - len(below) - 4
+
+
 def test_similar_texts_are_linked_and_others_are_not(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     kept = {r.doc_id: r.keep_id for r in near_dedup.document_near_copies(spark, sf001).collect()}
