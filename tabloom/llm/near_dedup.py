@@ -25,7 +25,7 @@ from tabloom.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, WIDTH = 18, 7
+BANDS, WIDTH = 36, 7
 COORDINATES = BANDS * WIDTH
 HUBS = 8
 SEED = 5
@@ -186,7 +186,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
     Two texts are linked when their weighted sets of shingles have a similarity of at
     least 0.8.  Texts are compared when they agree in a band of seven coordinates, which
-    holds for over 98% of pairs with a similarity of 0.8.  Groups are all texts that
+    holds for over 99.9% of pairs with a similarity of 0.8.  Groups are all texts that
     links connect; the document with the largest ``doc_id`` stays, one row only where
     rows repeat an id.  Texts without words, null included, are in no group.
 

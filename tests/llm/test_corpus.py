@@ -276,6 +276,15 @@ def test_only_texts_from_the_limit_on_are_linked(spark):
     assert sum(sizes[2 * i] == 2 for i in range(len(pairs))) >= len(pairs) - len(below) - 4
 
 
+@pytest.mark.parametrize("percent", [80, 82, 84, 86])
+def test_similar_pairs_share_a_key(percent):
+    held = np.random.default_rng(percent).integers(0, 1 << 63, (4000, 100), np.uint64)
+    own = (100 - percent) // 2  # shingles that only one of the texts has
+    first, second = (near_dedup.band_keys(near_dedup.throw_darts(list(part)))
+                     for part in (held[:, own:], np.delete(held, np.s_[own:2 * own], axis=1)))
+    assert (first == second).any(axis=1).mean() > 0.998
+
+
 def test_similar_texts_are_linked_and_others_are_not(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     kept = {r.doc_id: r.keep_id for r in near_dedup.document_near_copies(spark, sf001).collect()}
