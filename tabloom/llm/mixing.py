@@ -9,7 +9,7 @@ pass, and a join on the block's index finds the documents behind them.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.spread import permuted, running_total, settled
@@ -22,6 +22,8 @@ BLOCK_WORDS = 256
 OUTPUT_SHARDS = 64
 SEED = 11
 SLOTS_A_ROW = 10_000
+# A word with the white space after it, the first also with that before it.
+SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 
 
 def targets(sizes: list[int], weights: list[float], most: float = MAX_REPEATS) -> list[float]:
@@ -137,29 +139,42 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
         F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
+def runs(parts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``runs``: per time that the mix takes from a document, its taken
+    words, as structs of ``skip`` and ``words`` that each span neighbouring blocks."""
+    passes = parts.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("skip", "words", "uses"))).alias("parts"),
+        F.max("uses").alias("most")).select("doc_id", "parts", F.explode(
+            F.sequence(F.lit(1).cast("bigint"), "most")).alias("pass"))
+    taken = passes.select("doc_id", F.filter("parts", lambda p: p["uses"] >= F.col("pass")).alias("taken"))
+
+    def end(part: Column) -> Column:
+        return part["skip"] + part["words"]
+
+    bounds = taken.select(
+        "doc_id",
+        F.filter("taken", lambda p, i: ~end(F.get("taken", i - 1)).eqNullSafe(p["skip"])).alias("first"),
+        F.filter("taken", lambda p, i: ~F.get("taken", i + 1)["skip"].eqNullSafe(end(p))).alias("last"))
+    return bounds.groupBy("doc_id").agg(F.flatten(F.collect_list(F.zip_with(
+        "first", "last", lambda a, b: F.struct(
+            a["skip"].alias("skip"), (end(b) - a["skip"]).alias("words"))))).alias("runs"))
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, in the columns of ``docs``: each document as often as it is taken.
 
-    A document of which the mix takes some blocks more often than others also comes
-    in parts: the words of these blocks, joined by spaces.  ``n_chars``, where there
-    is such a column, follows the text.
+    Where the mix takes only some blocks of a document, each run of neighbouring
+    blocks is a row of its own, cut from the text with all white space up to the next
+    word.  ``n_chars``, where there is such a column, follows the text.
     """
     placed, uses = plan_mix(docs, **options)
-    parts = pieces(placed, uses, options.get("block_words", BLOCK_WORDS)).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("skip", "words", "uses"))).alias("_parts"),
-        F.max("uses").alias("_most"))
+    taken = runs(pieces(placed, uses, options.get("block_words", BLOCK_WORDS)))
     # In a struct, no column of the documents can clash with those of the mix.
     held = docs.select(F.struct("*").alias("doc"))
-    copies = held.join(parts, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).withColumn(
-        "pass", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_most"))))
-    chosen = copies.withColumns({
-        "taken": F.filter("_parts", lambda p: p["uses"] >= F.col("pass")),
-        "all": words_of(F.col("doc.text"))})
-    count = F.aggregate("taken", F.lit(0).cast("bigint"), lambda n, p: n + p["words"])
-    some = F.array_join(F.flatten(F.transform("taken", lambda p: F.slice(
-        F.col("all"), (p["skip"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    mixed = chosen.withColumn(
-        "text", F.when(count == F.size("all"), F.col("doc.text")).otherwise(some))
+    spaced = held.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).withColumn(
+        "spaced", F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0)))
+    mixed = spaced.select("doc", F.explode(F.transform("runs", lambda r: F.array_join(F.slice(
+        F.col("spaced"), (r["skip"] + 1).cast("int"), r["words"].cast("int")), ""))).alias("text"))
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

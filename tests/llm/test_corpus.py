@@ -180,6 +180,22 @@ def test_mix_meets_targets(spark, sf001, docs, empty):
     assert mixing.mix_report(empty).isEmpty() and mixing.mixed_documents(empty).isEmpty()
 
 
+def test_mix_cuts_texts_as_they_are(spark):
+    rng = random.Random(8)
+    texts = ["\n " + "".join(w + rng.choice([" ", "  ", "\n\n", "\t"]) for w in sentence(rng, 90).split())
+             for _ in range(20)]
+    docs = spark.createDataFrame([(i, f"s{i % 3}", t) for i, t in enumerate(texts)],
+                                 "doc_id bigint, source string, text string")
+    mixed = mixing.mixed_documents(docs, block_words=16).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    assert {r.text == texts[r.doc_id] for r in mixed} == {True, False}
+    taken = Counter()
+    for r in mixed:
+        taken[r.doc_id] += len(WORD.findall(r.text))
+    report = mixing.mix_report(docs, block_words=16).where("taken > 0").collect()
+    assert taken == {r.doc_id: r.taken for r in report}
+
+
 def test_bpe_equals_the_reference_encoder(docs, texts, empty):
     path = byte_bpe.rank_file()
     known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, special_tokens={},
