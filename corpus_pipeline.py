@@ -8,6 +8,7 @@ and starts the next one from there, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.llm import byte_bpe, exact_dedup, files, mixing, near_dedup, quality_rules
 from tabloom.llm.spread import matching
@@ -16,10 +17,20 @@ from tabloom.sources.tables import read_table
 
 
 def _staying(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The documents that ``copies`` keeps; of rows that repeat an id, one."""
+    """The documents that ``copies`` keeps; of rows that repeat an id and its text, one.
+
+    An id may stand for several texts, so rows are found by both.
+    """
+    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+
+    def among(kept: DataFrame) -> DataFrame:
+        wanted = kept.select(F.col("doc_id").alias("_kept"), "text_sha256")
+        return marked.join(wanted, F.col("doc_id").eqNullSafe(F.col("_kept"))
+                           & (F.col("_digest") == F.col("text_sha256")), "left_semi")
+
     kept = copies.where("kept")
-    return matching(docs, kept.where("group_size = 1")).unionByName(
-        matching(docs, kept.where("group_size > 1")).dropDuplicates(["doc_id"]))
+    return among(kept.where("group_size = 1")).unionByName(
+        among(kept.where("group_size > 1")).dropDuplicates(["doc_id", "_digest"])).drop("_digest")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

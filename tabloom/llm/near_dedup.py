@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.llm.links import components
@@ -99,8 +99,8 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return (bands * FACTORS).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
-def _hashed_words(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.transform(
+def _hashed_words(docs: DataFrame, *others: Column) -> DataFrame:
+    return docs.select("doc_id", *others, F.transform(
         words_of(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w)).alias("words"))
 
 
@@ -116,20 +116,22 @@ def _digest(text: np.ndarray) -> bytes:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` of all shingles and ``keys`` of the bands; the last two are
-    null for texts without words."""
+    """``doc_id``, ``text_sha256``, ``digest`` of all shingles and ``keys`` of the bands; the
+    last two are null for texts without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _regions(batch)
             found = iter(band_keys(throw_darts([t for t in texts if t is not None])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
+                [batch.column("doc_id"), batch.column("text_sha256"),
                  pa.array((None if t is None else _digest(t) for t in texts), pa.binary()),
                  pa.array((None if t is None else next(found) for t in texts),
-                          pa.list_(pa.int64()))], ["doc_id", "digest", "keys"])
+                          pa.list_(pa.int64()))], ["doc_id", "text_sha256", "digest", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _hashed_words(docs).mapInArrow(run, f"doc_id {kind}, digest binary, keys array<bigint>")
+    text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return _hashed_words(docs, text_sha256).mapInArrow(
+        run, f"doc_id {kind}, text_sha256 string, digest binary, keys array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def similar_pairs(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size`` and ``kept``.
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Two texts are linked when their weighted sets of shingles have a similarity of at
     least 0.8.  Texts are compared when they agree in a band of seven coordinates, which
@@ -201,14 +203,14 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     rooted = settled(texts.join(linked.withColumnRenamed("a", "node"), "node", "left").select(
         "digest", F.coalesce("b", "node").alias("root")))
     placed = settled(join_spread(known.drop("keys"), rooted, ["digest"], "left").select(
-        "doc_id", "row", F.coalesce("root", -1 - F.col("row")).alias("root")))
+        "doc_id", "text_sha256", "row", F.coalesce("root", -1 - F.col("row")).alias("root")))
     groups = settled(placed.groupBy("root").agg(
         F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size")))
     return join_spread(placed, groups, ["root"]).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("stays.row")).alias("kept"))
+        (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies and the one that stays."""
-    return find_near_copies(read_table(spark, tables_dir, "documents"))
+    return find_near_copies(read_table(spark, tables_dir, "documents")).drop("text_sha256")

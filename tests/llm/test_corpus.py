@@ -346,6 +346,15 @@ def test_languages(spark, empty):
     assert unknown.where("lang is null").count() == 42
 
 
+def test_texts_that_share_an_id_both_stay(spark):
+    rng = random.Random(9)
+    one, two = sentence(rng, 50), sentence(rng, 50)
+    docs = spark.createDataFrame([(1, one), (5, one), (2, two), (5, two), (5, two)],
+                                 "doc_id bigint, text string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted([(5, one), (5, two)])
+
+
 def test_stages_keep_the_columns(spark, docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
