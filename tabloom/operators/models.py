@@ -22,15 +22,30 @@ from tabloom.operators.ordinal import dense_ordinal
 from tabloom.operators.split import key_hash
 
 
+# A learner's pass costs about as much for starting a task as for reading this many bytes.
+PASS_BYTES = 1 << 16
+
+
+def training_partitions(rows: int, columns: int) -> int:
+    """How many partitions suit a table of ``rows`` x ``columns`` plain values (8 bytes each).
+
+    Learners go over their data hundreds of times, with one task per partition each
+    time.  Few partitions keep cores idle, many cost more to start than to run.  So
+    the number and the size of partitions both grow with the square root of the
+    data: 4,000 rows of 7 columns take 2, 60 million take 230, and a terabyte 3,900.
+    """
+    return max(1, round((8 * rows * columns / PASS_BYTES) ** 0.5))
+
+
 def spread_for_training(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Deal training rows into ``partitions`` by a hash of their plain columns, in a fixed order.
 
-    Learners run one task per partition in every pass.  The default is the
-    session's number of shuffle partitions.  A row's place depends on its values
-    and that number alone, so fits that sample rows can be repeated.
+    The default follows from the size of the data alone, whatever the session or the
+    cluster; see ``training_partitions``.  A row's place depends on its values and that
+    number, so fits that sample rows can be repeated.
     """
-    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+    partitions = partitions or training_partitions(df.count(), len(keys))
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
