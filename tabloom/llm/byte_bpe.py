@@ -27,7 +27,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 RANK_FILE = "byte_bpe_50k.tiktoken"
 NEVER = 1 << 31
 WALL, GONE = -1, -2
-DECODED_ROWS = 1000
+# Texts converted at a time, so that a worker's memory doesn't follow the size of Arrow's batches.
+SLICE_ROWS = 500
 
 
 def rank_file(tokenizer_dir: str | None = None) -> str:
@@ -172,14 +173,18 @@ def _encoded(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
         ["doc_id", "ids"])
 
 
-def _decoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, DECODED_ROWS):
-        part = batch.slice(at, DECODED_ROWS)
-        ids = part.column("ids")
-        flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_numpy()])
-        texts = pa.array((bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])),
-                         pa.binary())
-        yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+def _decoded(bpe: ByteBpe, batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids = batch.column("ids")
+    flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *ids.value_lengths().to_numpy()])
+    texts = pa.array((bpe.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])),
+                     pa.binary())
+    return pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
 
 
 def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -195,8 +200,8 @@ def encode(docs: DataFrame, rank_path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(rank_path)
-        for batch in batches:
-            yield _encoded(bpe, batch)
+        for part in _slices(batches):
+            yield _encoded(bpe, part)
 
     texts, kind = _texts(docs)
     return texts.mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -206,8 +211,8 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(rank_path)
-        for batch in batches:
-            yield from _decoded(bpe, batch)
+        for part in _slices(batches):
+            yield _decoded(bpe, part)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(
@@ -218,8 +223,8 @@ def round_trip(docs: DataFrame, rank_path: str) -> DataFrame:
     """``decode(encode(docs))`` with one Python worker a task instead of two."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe.load(rank_path)
-        for batch in batches:
-            yield from _decoded(bpe, _encoded(bpe, batch))
+        for part in _slices(batches):
+            yield _decoded(bpe, _encoded(bpe, part))
 
     texts, kind = _texts(docs)
     return texts.mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded binary")
