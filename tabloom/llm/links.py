@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.spread import join_spread, settled
+from tabloom.llm.spread import join_spread, loop_tables, settled
 
 
 def _state(links: DataFrame) -> tuple:
@@ -19,20 +19,21 @@ def components(links: DataFrame) -> DataFrame:
     end, until every component is a star.  No step gathers the neighbours of a
     node in one task, and the number of links never grows.
     """
-    links = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .where("a <> b").distinct())
-    state = None
-    while state != (state := _state(links)):
-        # Larger neighbours of a node go to its smallest neighbour ...
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = settled(both.groupBy("a").agg(F.min("b").alias("least"))
-                        .select(F.col("a").alias("b"), F.least("a", "least").alias("least")))
-        links = settled(join_spread(links, least, ["b"])
-                        .select("a", F.col("least").alias("b")).distinct())
-        # ... and then the node with its smaller neighbours.
-        least = settled(links.groupBy("a").agg(F.min("b").alias("least")))
-        links = settled(join_spread(links, least, ["a"]).select(
-            F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                              F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
-            .alias("link")).select("link.*").where("a <> b").distinct())
-    return links
+    with loop_tables(links.sparkSession) as rewritten:
+        links = rewritten(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                          .where("a <> b").distinct())
+        state = None
+        while state != (state := _state(links)):
+            # Larger neighbours of a node go to its smallest neighbour ...
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            least = settled(both.groupBy("a").agg(F.min("b").alias("least"))
+                            .select(F.col("a").alias("b"), F.least("a", "least").alias("least")))
+            links = settled(join_spread(links, least, ["b"])
+                            .select("a", F.col("least").alias("b")).distinct())
+            # ... and then the node with its smaller neighbours.
+            least = settled(links.groupBy("a").agg(F.min("b").alias("least")))
+            links = rewritten(join_spread(links, least, ["a"]).select(
+                F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                  F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+                .alias("link")).select("link.*").where("a <> b").distinct())
+        return settled(links)

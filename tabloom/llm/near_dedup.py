@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.llm.links import components
-from tabloom.llm.spread import join_spread, matching, settled
+from tabloom.llm.spread import join_spread, loop_tables, matching, settled
 from tabloom.llm.text_stats import words_of
 from tabloom.sources.tables import read_table
 
@@ -27,7 +27,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, WIDTH = 36, 7
 COORDINATES = BANDS * WIDTH
-HUBS = 8
+ALL_PAIRS = 3  # up to so many texts with one key are all compared with each other
+HUB_TURNS = 2
+RARE = 32  # a shingle is rare when no more texts hold it
+PAIRS_A_COPY = 500
 SEED = 5
 UNHIT = np.uint64(2**64 - 1)
 
@@ -148,41 +151,111 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .dropDuplicates(["digest"]))
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """``node`` and ``hub``: pairs of texts to compare, from their ``keys``.
+def in_order(rows: DataFrame, most: int) -> DataFrame:
+    """``key`` and ``hubs``: the first ``most`` nodes of each key that may be ``hub``, in an order
+    common to all keys, so that the keys of one family tend to share their hubs."""
+    drawn = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
+    return (rows.where("hub").withColumn("place", F.row_number().over(drawn))
+            .where(F.col("place") <= most).groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("node").alias("h"), "node"))).alias("drawn"))
+            .select("key", F.col("drawn.node").alias("hubs")))
 
-    Each key draws up to eight of its texts as hubs, and all its texts are compared
-    with these.  So up to nine texts with a key are all compared with each other.  Of
-    more, the number of pairs grows no faster than that of texts; as every key draws
-    anew, texts that share several keys meet other hubs in each.
+
+def overlapping(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """``a`` and ``b``: the pairs (``node``, ``hub``) whose shingles overlap by at least 0.8.
+
+    A hub of very many pairs is copied once for every few hundred of them, so that
+    neither its pairs nor its shingles gather in one task.
     """
-    rows = texts.select("node", F.explode("keys").alias("key"))
-    shared = settled(rows.groupBy("key").count().where("count > 1").select("key"))
-    keys = settled(join_spread(rows, shared, ["key"]))
-    drawn = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"), "node")
-    hubs = settled(keys.withColumn("place", F.row_number().over(drawn))
-                   .where(F.col("place") <= HUBS)
-                   .groupBy("key").agg(F.collect_list("node").alias("hubs")))
-    # Two hubs of a key are one pair, not two.
-    return settled(join_spread(keys, hubs, ["key"]).select(
-        "node", F.explode("hubs").alias("hub"), F.array_contains("hubs", F.col("node")).alias("both"))
-        .where("node > hub or node < hub and not both").select("node", "hub").distinct())
-
-
-def similar_pairs(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a`` and ``b``: the candidates whose shingles overlap by at least 0.8."""
-    pairs = candidates(texts)
-    nodes = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = settled(texts.join(nodes, "node").select("node", "digest", "some_id"))
-    held = settled(shingle_sets(matching(docs, wanted.select(F.col("some_id").alias("doc_id"))))
-                   .join(wanted, "digest").select("node", "held"))
-    both = join_spread(pairs, held.select(F.col("node").alias("hub"), F.col("held").alias("other")),
-                       ["hub"]).join(held, "node")
+    parts = settled(pairs.groupBy("hub").agg(
+        F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("parts")))
+    dealt = join_spread(pairs, parts, ["hub"]).select(
+        "node", "hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
+    others = parts.join(held.select(F.col("node").alias("hub"), F.col("held").alias("other")), "hub").select(
+        "hub", "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    both = dealt.join(held, "node").join(others, ["hub", "part"])
     common = F.size(F.array_intersect("held", "other"))
     return both.where(common / (F.size("held") + F.size("other") - common) >= SIMILAR).select(
         F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
+def by_rare_shingles(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs that share a shingle held by few, and the nodes with hardly any such shingle.
+
+    Members of a family share a template, so most of their shingles say nothing.  Of
+    two sets with an overlap of 0.8 the smaller one lacks at most a ninth of its
+    shingles in the other, and the larger one a fifth.  So when the sets are ordered
+    alike, rarest shingle first, their first ninth and fifth must meet.  Where the
+    first ninth is rare, an index of rare shingles finds all larger partners;
+    the second result has the nodes where it isn't.
+    """
+    each = held.select("node", F.size("held").alias("n"), F.explode("held").alias("shingle"))
+    counts = each.groupBy("shingle").count().where(F.col("count") <= RARE)
+    rare = each.join(counts, "shingle").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
+    rare = settled(rare)
+
+    def first(share: int, name: str) -> DataFrame:
+        return rare.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.explode(
+            F.slice("rare", F.lit(1), F.floor(F.col("n") / share).cast("int") + 1)).alias("r")).where(
+            "r.count > 1").select(name, f"{name}_n", "r.shingle")
+
+    pairs = first(9, "node").join(first(5, "hub"), "shingle").where(
+        "node_n < hub_n or node_n = hub_n and node < hub").where(
+        F.col("node_n") >= SIMILAR * F.col("hub_n")).select("node", "hub").distinct()
+    covered = rare.where(F.size("rare") > F.floor(F.col("n") / 9)).select("node")
+    return settled(pairs), settled(held.select("node").join(covered, "node", "left_anti"))
+
+
+def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a`` and ``b``: each text that is linked to others, but the smallest node of its
+    group, and that node.
+
+    Texts with a key in common are compared: all with all where there are up to three,
+    else with one hub.  A key whose other texts then lie in one group is done.  The
+    rest go on to a second hub.  What is still apart belongs to families that share
+    much but not enough; there, rare shingles find the pairs, and only texts without
+    any serve as further hubs, ever more at a time, until all keys are done.  So
+    every pair with a common key is compared, ruled out by its rare shingles, or in one
+    group already.
+    """
+    rows = texts.select("node", F.explode("keys").alias("key"))
+    shared = settled(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    keys = settled(join_spread(rows, shared, ["key"]).withColumn("hub", F.lit(True)))
+    nodes = settled(texts.join(keys.select("node").distinct(), "node").select("node", "digest", "some_id"))
+    held = settled(shingle_sets(matching(docs, nodes.select(F.col("some_id").alias("doc_id"))))
+                   .join(nodes, "digest").select("node", "held"))
+    groups, hubs, turn = None, 1, 0
+    with loop_tables(docs.sparkSession) as rewritten:
+        while groups is None or not keys.isEmpty():
+            turn += 1
+            if turn == HUB_TURNS + 1:
+                pairs, common = by_rare_shingles(held.join(keys.select("node").distinct(), "node"))
+                keys = keys.drop("hub").join(common.withColumn("hub", F.lit(True)), "node", "left").fillna(
+                    False, ["hub"])
+            else:
+                few = F.col("n") <= ALL_PAIRS
+                drawn = settled(in_order(keys, max(hubs, ALL_PAIRS - 1)))
+                met = settled(join_spread(keys, drawn, ["key"]).withColumn(
+                    "hubs", F.when(few, F.col("hubs")).otherwise(F.slice("hubs", 1, hubs))))
+                pairs = settled(met.select("node", F.explode("hubs").alias("hub"), F.array_contains(
+                    "hubs", F.col("node")).alias("both")).where("node > hub or node < hub and not both")
+                    .select("node", "hub").distinct())
+                keys = met.where(~few & ~F.array_contains("hubs", F.col("node"))).drop("hubs")
+                hubs = 1 if turn < HUB_TURNS else 2 * hubs
+            found = overlapping(pairs, held)
+            groups = components(found if groups is None else groups.unionByName(found))
+            root = groups.withColumnsRenamed({"a": "node", "b": "root"})
+            keys = settled(keys)
+            rooted = F.coalesce("root", "node")
+            apart = settled(keys.join(root, "node", "left").groupBy("key").agg(
+                F.min(rooted).alias("low"), F.max(rooted).alias("high"), F.max("hub").alias("more"))
+                .where("low < high and more").select("key"))
+            keys = rewritten(join_spread(keys, apart, ["key"]))
+            groups = rewritten(groups)
+        return settled(groups)
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -198,8 +271,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     texts = settled(known.where("digest is not null").groupBy("digest").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("some_id"),
         F.any_value("keys").alias("keys")))
-    links = similar_pairs(docs, texts)
-    linked = components(links)
+    linked = link_similar(docs, texts)
     rooted = settled(texts.join(linked.withColumnRenamed("a", "node"), "node", "left").select(
         "digest", F.coalesce("b", "node").alias("root")))
     placed = settled(join_spread(known.drop("keys"), rooted, ["digest"], "left").select(

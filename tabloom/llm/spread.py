@@ -4,12 +4,16 @@ survive hot keys, running totals and keyed permutations."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabloom.session import shared_dir
+from tabloom.llm import files
+from tabloom.session import shared_dir, work_path
 
 HOT_SHARE = 1000
 WALK_STEPS = 64
@@ -22,6 +26,28 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def loop_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a table and reads it again, for what a loop passes on.
+
+    Spark estimates the size of a settled table from the plan behind it, so in a loop
+    with joins the estimates multiply until planning takes longer than the work.
+    Files have a known size.  They are gone after the ``with`` block; settle what has to last.
+    """
+    folder = work_path(spark, "loops", fresh=True)
+    numbers = count()
+
+    def rewritten(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield rewritten
+    finally:
+        files.remove_made(folder)
+
+
 def join_spread(rows: DataFrame, table: DataFrame, keys: list[str],
                 how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` (one row per key) although few keys may hold most rows.
