@@ -27,8 +27,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, WIDTH = 36, 7
 COORDINATES = BANDS * WIDTH
-ALL_PAIRS = 3  # up to so many texts with one key are all compared with each other
-HUB_TURNS = 2
+HUBS = 4  # doubled with each turn
 RARE = 32  # a shingle is rare when no more texts hold it
 PAIRS_A_COPY = 500
 SEED = 5
@@ -151,14 +150,17 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .dropDuplicates(["digest"]))
 
 
-def in_order(rows: DataFrame, most: int) -> DataFrame:
-    """``key`` and ``hubs``: the first ``most`` nodes of each key that may be ``hub``, in an order
-    common to all keys, so that the keys of one family tend to share their hubs."""
-    drawn = Window.partitionBy("key").orderBy(F.xxhash64("node"), "node")
-    return (rows.where("hub").withColumn("place", F.row_number().over(drawn))
-            .where(F.col("place") <= most).groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("node").alias("h"), "node"))).alias("drawn"))
-            .select("key", F.col("drawn.node").alias("hubs")))
+def with_hubs(keys: DataFrame, most: int) -> DataFrame:
+    """Add ``hubs``: up to ``most`` texts of the same key that may be hubs.
+
+    Texts outside the key's main group come first, and else an order common to all
+    keys decides, so that the keys of one family tend to share their hubs.
+    """
+    order = [F.coalesce(F.col("root") == F.col("main"), F.lit(True)), F.xxhash64("node"), F.col("node")]
+    drawn = (keys.where("hub").withColumn("place", F.row_number().over(
+        Window.partitionBy("key").orderBy(*order))).where(F.col("place") <= most)
+        .groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("hubs")))
+    return settled(join_spread(keys, settled(drawn), ["key"]))
 
 
 def overlapping(pairs: DataFrame, held: DataFrame) -> DataFrame:
@@ -180,79 +182,85 @@ def overlapping(pairs: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def by_rare_shingles(held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs that share a shingle held by few, and the nodes with hardly any such shingle.
+    """Pairs of different groups that share a shingle held by few, and the nodes that may
+    have other partners.
 
     Members of a family share a template, so most of their shingles say nothing.  Of
     two sets with an overlap of 0.8 the smaller one lacks at most a ninth of its
     shingles in the other, and the larger one a fifth.  So when the sets are ordered
-    alike, rarest shingle first, their first ninth and fifth must meet.  Where the
-    first ninth is rare, an index of rare shingles finds all larger partners;
-    the second result has the nodes where it isn't.
+    alike, rarest shingle first, their first ninth and fifth must meet.  If either of
+    these parts is rare throughout, an index of rare shingles finds the pair.  Other
+    partners have only those nodes whose first fifth isn't, and of two such partners
+    one at least is a ``hub``, whose first ninth isn't either.
     """
-    each = held.select("node", F.size("held").alias("n"), F.explode("held").alias("shingle"))
+    each = held.select("node", "root", F.size("held").alias("n"), F.explode("held").alias("shingle"))
     counts = each.groupBy("shingle").count().where(F.col("count") <= RARE)
-    rare = each.join(counts, "shingle").groupBy("node", "n").agg(
+    rare = each.join(counts, "shingle").groupBy("node", "root", "n").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
     rare = settled(rare)
 
     def first(share: int, name: str) -> DataFrame:
-        return rare.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.explode(
+        return rare.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("root").alias(f"{name}_root"), F.explode(
             F.slice("rare", F.lit(1), F.floor(F.col("n") / share).cast("int") + 1)).alias("r")).where(
-            "r.count > 1").select(name, f"{name}_n", "r.shingle")
+            "r.count > 1").select(name, f"{name}_n", f"{name}_root", "r.shingle")
 
     pairs = first(9, "node").join(first(5, "hub"), "shingle").where(
         "node_n < hub_n or node_n = hub_n and node < hub").where(
-        F.col("node_n") >= SIMILAR * F.col("hub_n")).select("node", "hub").distinct()
-    covered = rare.where(F.size("rare") > F.floor(F.col("n") / 9)).select("node")
-    return settled(pairs), settled(held.select("node").join(covered, "node", "left_anti"))
+        (F.col("node_n") >= SIMILAR * F.col("hub_n")) & (F.col("node_root") != F.col("hub_root"))
+    ).select("node", "hub").distinct()
+    known = held.select("node", F.size("held").alias("n")).join(
+        rare.select("node", F.size("rare").alias("rare")), "node", "left")
+    rares = F.coalesce("rare", F.lit(0))
+    left = known.where(rares <= F.floor(F.col("n") / 5)).select(
+        "node", (rares <= F.floor(F.col("n") / 9)).alias("hub"))
+    return settled(pairs), settled(left)
 
 
 def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``a`` and ``b``: each text that is linked to others, but the smallest node of its
     group, and that node.
 
-    Texts with a key in common are compared: all with all where there are up to three,
-    else with one hub.  A key whose other texts then lie in one group is done.  The
-    rest go on to a second hub.  What is still apart belongs to families that share
-    much but not enough; there, rare shingles find the pairs, and only texts without
-    any serve as further hubs, ever more at a time, until all keys are done.  So
+    Texts with a key in common are first compared with one hub.  A key whose other
+    texts then lie in one group is done.  What is still apart may belong to families that
+    share much but not enough, so rare shingles find the next pairs.  Texts with few
+    of these go on to further hubs, ever more at a time, until all keys are done.  So
     every pair with a common key is compared, ruled out by its rare shingles, or in one
     group already.
     """
     rows = texts.select("node", F.explode("keys").alias("key"))
-    shared = settled(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    keys = settled(join_spread(rows, shared, ["key"]).withColumn("hub", F.lit(True)))
+    shared = settled(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    keys = settled(join_spread(rows, shared, ["key"]).select(
+        "key", "node", F.lit(True).alias("hub"), F.col("node").alias("root"),
+        F.lit(None).cast("bigint").alias("main")))
     nodes = settled(texts.join(keys.select("node").distinct(), "node").select("node", "digest", "some_id"))
     held = settled(shingle_sets(matching(docs, nodes.select(F.col("some_id").alias("doc_id"))))
                    .join(nodes, "digest").select("node", "held"))
-    groups, hubs, turn = None, 1, 0
+    groups, turn = None, 0
     with loop_tables(docs.sparkSession) as rewritten:
         while groups is None or not keys.isEmpty():
             turn += 1
-            if turn == HUB_TURNS + 1:
-                pairs, common = by_rare_shingles(held.join(keys.select("node").distinct(), "node"))
-                keys = keys.drop("hub").join(common.withColumn("hub", F.lit(True)), "node", "left").fillna(
-                    False, ["hub"])
+            if turn == 2:
+                roots = settled(keys.select("node", "root").distinct())
+                pairs, left = by_rare_shingles(held.join(roots, "node"))
+                keys = settled(keys.drop("hub").join(left, "node"))
             else:
-                few = F.col("n") <= ALL_PAIRS
-                drawn = settled(in_order(keys, max(hubs, ALL_PAIRS - 1)))
-                met = settled(join_spread(keys, drawn, ["key"]).withColumn(
-                    "hubs", F.when(few, F.col("hubs")).otherwise(F.slice("hubs", 1, hubs))))
-                pairs = settled(met.select("node", F.explode("hubs").alias("hub"), F.array_contains(
-                    "hubs", F.col("node")).alias("both")).where("node > hub or node < hub and not both")
-                    .select("node", "hub").distinct())
-                keys = met.where(~few & ~F.array_contains("hubs", F.col("node"))).drop("hubs")
-                hubs = 1 if turn < HUB_TURNS else 2 * hubs
-            found = overlapping(pairs, held)
-            groups = components(found if groups is None else groups.unionByName(found))
-            root = groups.withColumnsRenamed({"a": "node", "b": "root"})
-            keys = settled(keys)
-            rooted = F.coalesce("root", "node")
-            apart = settled(keys.join(root, "node", "left").groupBy("key").agg(
-                F.min(rooted).alias("low"), F.max(rooted).alias("high"), F.max("hub").alias("more"))
-                .where("low < high and more").select("key"))
-            keys = rewritten(join_spread(keys, apart, ["key"]))
-            groups = rewritten(groups)
+                met = with_hubs(keys, 1 if turn == 1 else HUBS << turn)
+                is_hub = F.array_contains("hubs.node", F.col("node"))
+                pairs = settled(met.select("node", "root", is_hub.alias("both"), F.explode("hubs").alias("other"))
+                                .where("root <> other.root and (node > other.node or not both)")
+                                .select("node", F.col("other.node").alias("hub")).distinct())
+                keys = settled(met.where(~is_hub).drop("hubs"))
+            found = settled(overlapping(pairs, held))
+            if groups is None or not found.isEmpty():
+                groups = rewritten(components(found if groups is None else groups.unionByName(found)))
+                keys = settled(keys.drop("root").join(
+                    groups.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
+                    .withColumn("root", F.coalesce("root", "node")))
+            apart = settled(keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("hub").alias("hub"))
+                            .groupBy("key").agg(F.count("*").alias("roots"), F.max("hub").alias("more"),
+                                                F.max_by("root", "n").alias("main"))
+                            .where("roots > 1 and more").select("key", "main"))
+            keys = rewritten(join_spread(keys.drop("main"), apart, ["key"]))
         return settled(groups)
 
 
