@@ -61,6 +61,15 @@ def lookup_engine(spark: SparkSession, name: str = "predicted_rul", engine_id: i
                      args={"engine": engine_id})
 
 
+def visible_scores(spark: SparkSession, name: str = "predicted_rul", engine_id: int = 42) -> DataFrame:
+    """What the result table shows just now: rows, engines, and one engine's rows and
+    lowest prediction.  It can be asked while the scoring stream runs."""
+    own = F.col("id") == engine_id
+    return spark.table(name).agg(
+        F.count("*").alias("rows_visible"), F.count_distinct("id").alias("engines_visible"),
+        F.count_if(own).alias("engine_rows"), F.min(F.when(own, F.col("prediction"))).alias("engine_lowest"))
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Per (id, cycle): earliest delivery (ties by file name) and delivery count."""
     first = F.min(F.struct("arrived_at", "source_file", *SENSORS)).alias("first")

@@ -6,10 +6,12 @@ loses nor repeats a file:
 
 * ``append_table``: Parquet files of append-only results, exposed as a named
   temporary view that can be queried while the stream runs.
+* ``routed_tables``: rows dealt to several such tables by conditions.
+* ``snapshots``: all of a small aggregate after each micro-batch; ``newest`` reads the last.
 * ``changelog``: the changed rows of keyed aggregates in update mode; ``latest``
   folds the log into the current value per key.
 
-Both write each micro-batch to its own ``batch_id=N`` folder, which a replay
+All write each micro-batch to its own ``batch_id=N`` folder, which a replay
 overwrites.
 """
 
@@ -34,6 +36,15 @@ def engine_line_stream(spark: SparkSession, directory: str,
     return reader.csv(directory).drop(*ENGINE_PAD_FIELDS)
 
 
+def line_stream(spark: SparkSession, directory: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines as they are, in a column ``value``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(directory)
+
+
 def feed_stream(spark: SparkSession, directory: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered feed rows (engine reading, arrival time, source file) as Parquet files."""
@@ -76,6 +87,45 @@ def append_table(stream: DataFrame, path: str, checkpoint: str, name: str,
     return _finish(writer.start(), wait)
 
 
+def routed_tables(stream: DataFrame, routes: dict[str, tuple[str, list[str]]], checkpoint: str,
+                  name: str) -> list[DataFrame]:
+    """Deal the rows of each micro-batch to Parquet tables, and return these.
+
+    ``routes`` has the path of each table, the condition for its rows and its columns.
+    """
+    spark, empty = stream.sparkSession, stream.sparkSession.createDataFrame([], stream.schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for path, (condition, columns) in routes.items():
+            batch.where(condition).select(*columns).write.mode("overwrite").parquet(
+                f"{path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    _finish(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(availableNow=True).start(), wait=True)
+    return [spark.read.schema(empty.select(*columns).schema).parquet(path).select(*columns)
+            if path_exists(spark, path) else empty.select(*columns)
+            for path, (_, columns) in routes.items()]
+
+
+def snapshots(stream: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Write the whole of an aggregate after each micro-batch; for results that stay small."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return _finish(stream.writeStream.outputMode("complete").foreachBatch(write_batch)
+                   .option("checkpointLocation", checkpoint).queryName(name)
+                   .trigger(availableNow=True).start(), wait=True)
+
+
+def newest(spark: SparkSession, path: str) -> DataFrame:
+    """The last of the ``snapshots`` at ``path``."""
+    log = spark.read.parquet(path)
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def changelog(stream: DataFrame, path: str, checkpoint: str, name: str,
               available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Write each micro-batch's updated rows of an update-mode stream to ``path``."""
