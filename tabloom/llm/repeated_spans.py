@@ -1,16 +1,18 @@
 """Remove passages that occur more than once in a corpus.
 
 Every document is factored against an index of the whole corpus.  A factor is a
-longest run of words of which each window of 35 also starts somewhere else; runs
-shorter than a window are no factors.  So that not every window has to enter the
-index, each one is known by its anchor, the 11 words in it with the least hash.
-Equal windows have equal anchors, so where an anchor occurs only once, no window
-around it is repeated, and none is looked up.
+longest run of words of which each window of 35 also starts somewhere else.
+
+The index knows a window by its anchor, the 11 words in it with the least hash.
+Neighbouring windows with the same anchor form a block of 35 to 59 words.  Equal
+windows have equal anchors.  So an anchor that occurs once has no repeated window,
+and a block that occurs elsewhere as a whole is part of a factor.  Only where an
+anchor has different blocks, as at the ends of factors, are single windows compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.near_dedup import mix
-from tabloom.llm.spread import join_spread, settled
+from tabloom.llm.spread import join_spread, loop_tables, settled
 from tabloom.llm.text_stats import words_of
 from tabloom.sources.tables import read_table
 
@@ -67,73 +69,96 @@ def _rows(part: pa.RecordBatch, columns: list[list[np.ndarray]], names: list[str
                                       ["row", *names])
 
 
-def _hashed(texts: DataFrame, *others: str) -> DataFrame:
-    return texts.select("row", *others, F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+def with_rows(docs: DataFrame) -> DataFrame:
+    """``row``, which tells apart all but equal rows, and ``text``, empty for null."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.struct("doc_id", F.xxhash64(text).alias("mark")).alias("row"), text.alias("text"))
 
 
-def with_words(docs: DataFrame) -> DataFrame:
-    """``row``, which tells apart all but equal rows, and ``words``; a null text has none."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.struct("doc_id", F.xxhash64(text).alias("mark")).alias("row"),
-                       words_of(text).alias("words"))
+def _hashed(texts: DataFrame, *others: str) -> DataFrame:
+    return texts.select("row", *others, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
 
 
-def anchor_places(texts: DataFrame, row: str) -> DataFrame:
-    """``row``, ``anchor`` and ``place`` of every anchor that some window has."""
+def blocks_of(texts: DataFrame, row: str) -> DataFrame:
+    """``row``, ``anchor``, ``block`` (a hash of its words) and the ``first`` and ``last`` window of each block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in _texts(batches):
-            hashes, places = [], []
+            found = []
             for text in words:
-                found, own = anchors(text)
-                places.append(np.unique(own))
-                hashes.append(found[places[-1]].view(np.int64))
-            yield _rows(part, [hashes, places], ["anchor", "place"])
+                hashes, own = anchors(text)
+                places, first = np.unique(own, return_index=True)
+                last = np.append(first[1:], len(own))[:len(first)] - 1
+                windows = grams(text, WINDOW)
+                # The first and the last window cover the block between them.
+                ends = windows[first] * FACTORS[0] + windows[last] * FACTORS[1] + (last - first).astype(np.uint64)
+                found.append((hashes[places].view(np.int64), mix(ends).view(np.int64), first, last))
+            yield _rows(part, [*map(list, zip(*found))], ["anchor", "block", "first", "last"])
 
-    return _hashed(texts).mapInArrow(run, f"{row}, anchor bigint, place bigint")
+    return _hashed(texts).mapInArrow(run, f"{row}, anchor bigint, block bigint, first bigint, last bigint")
 
 
-def windows_at(texts: DataFrame, row: str) -> DataFrame:
-    """``row``, ``window`` and ``start`` of the windows whose anchor is at one of ``places``."""
+def windows_of(texts: DataFrame, row: str) -> DataFrame:
+    """``row``, ``window`` (a hash) and ``start`` of the windows in the ``blocks`` of each text, which are
+    arrays of their ``first`` and ``last`` window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in _texts(batches):
             hashes, starts = [], []
-            for text, places in zip(words, part.column("places")):
-                starts.append(np.flatnonzero(np.isin(anchors(text)[1], places.values.to_numpy())))
+            for text, firsts, lasts in zip(words, part.column("firsts"), part.column("lasts")):
+                change = np.zeros(len(text) + 1, np.int64)
+                np.add.at(change, firsts.values.to_numpy(), 1)
+                np.add.at(change, lasts.values.to_numpy() + 1, -1)
+                starts.append(np.flatnonzero(np.cumsum(change)))
                 hashes.append(grams(text, WINDOW)[starts[-1]].view(np.int64))
             yield _rows(part, [hashes, starts], ["window", "start"])
 
-    return _hashed(texts, "places").mapInArrow(run, f"{row}, window bigint, start bigint")
+    return _hashed(texts, "firsts", "lasts").mapInArrow(run, f"{row}, window bigint, start bigint")
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once."""
-    return join_spread(rows, settled(rows.groupBy(key).count().where("count > 1").select(key)), [key])
+def factors(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the factors of a text begin and end, from runs of repeated windows.
 
-
-def factors(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the factors of a text begin and end, from the starts of its repeated windows.
-
-    The parse takes the longest run from each place.  Windows that start within
-    the last factor or right after it carry it on, so factors neither overlap nor touch.
+    The parse takes the longest run of words from each place: windows that start
+    within the factor so far or right after it carry it on.
     """
-    starts = np.unique(starts)
-    breaks = np.flatnonzero(np.diff(starts) > WINDOW)
-    return starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)] + WINDOW
+    order = np.argsort(first)
+    first, reach = first[order], np.maximum.accumulate(last[order]) + WINDOW
+    new = np.flatnonzero(first[1:] > reach[:-1])
+    return first[np.append(0, new + 1)], reach[np.append(new, len(reach) - 1)]
 
 
 def factored(found: DataFrame, row: str) -> DataFrame:
-    """``row``, ``begins`` and ``ends`` of its factors, from ``row`` and ``start`` of repeated windows."""
+    """``row``, ``begins`` and ``ends`` of its factors, from the ``first`` and ``last`` of repeated windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [factors(starts.values.to_numpy()) for starts in batch.column("starts")]
+            spans = [factors(*(np.array(list(part), np.int64) for part in zip(*runs.as_py())))
+                     for runs in batch.column("runs")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), *(pa.array([s[i] for s in spans], pa.list_(pa.int64())) for i in (0, 1))],
                 ["row", "begins", "ends"])
 
-    return found.groupBy("row").agg(F.collect_set("start").alias("starts")).mapInArrow(
+    runs = F.transform(F.collect_list(F.struct("first", "last")), lambda r: F.array(r["first"], r["last"]))
+    return found.groupBy("row").agg(runs.alias("runs")).mapInArrow(
         run, f"{row}, begins array<bigint>, ends array<bigint>")
 
 
+def repeated_runs(texts: DataFrame, row: str, rewritten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``row``, ``first`` and ``last``: runs of windows that each also start elsewhere."""
+    blocks = rewritten(blocks_of(texts, row))
+    kinds = rewritten(blocks.groupBy("anchor", "block").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
+    whole = join_spread(blocks.select("row", "first", "last", "anchor", "block"),
+                        kinds.where("n > 1").select("anchor", "block"), ["anchor", "block"])
+    # Of equal blocks, one stands for all when windows are compared.
+    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    asked = join_spread(kinds.select("anchor", "one"), mixed, ["anchor"]).groupBy("one.row").agg(
+        F.collect_list("one.first").alias("firsts"), F.collect_list("one.last").alias("lasts"))
+    windows = rewritten(windows_of(texts.join(asked, "row"), row))
+    shared = rewritten(windows.groupBy("window").count().where("count > 1").select("window"))
+    single = join_spread(windows, shared, ["window"])
+    return whole.select("row", "first", "last").unionByName(
+        single.select("row", F.col("start").alias("first"), F.col("start").alias("last")))
+
+
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by one space.
 
@@ -144,12 +169,10 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     repeats of each other.  Other columns play no part.
     """
     row = ROW.format(kind=docs.schema["doc_id"].dataType.simpleString())
-    texts = with_words(docs)
-    places = repeated(settled(anchor_places(texts, row)), "anchor").groupBy("row").agg(
-        F.collect_set("place").alias("places"))
-    windows = settled(windows_at(texts.join(places, "row"), row))
-    spans = settled(factored(repeated(windows, "window"), row))
-    known = texts.join(spans, "row", "left")
+    texts = with_rows(docs)
+    with loop_tables(docs.sparkSession) as rewritten:
+        spans = settled(factored(repeated_runs(texts, row, rewritten), row))
+    known = texts.join(spans, "row", "left").withColumn("words", words_of(F.col("text")))
     begins, ends = (F.coalesce(c, F.array().cast("array<bigint>")) for c in ("begins", "ends"))
     # What stays lies between the end of one factor and the beginning of the next.
     kept = F.zip_with(F.concat(F.array(F.lit(0).cast("bigint")), ends),
