@@ -20,7 +20,7 @@ from tabloom.llm.spread import join_spread, settled
 from tabloom.sources.tables import read_table
 
 BUCKETS = 1 << 15
-TRAINING_TEXTS = 20_000
+TEXTS_A_LANGUAGE = 5_000
 MIN_TEXTS = 5
 # Neighbouring triples overlap, so the text counts for less than their number suggests.
 TEXT_WEIGHT = 0.2
@@ -35,15 +35,17 @@ def triples(text: str) -> np.ndarray:
     return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64)
 
 
-def fit_text_model(docs: DataFrame, most: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
+def fit_text_model(docs: DataFrame, most: int = TEXTS_A_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of each bucket (rows) in them (columns).
 
-    Learns from whole texts whose ``lang`` is known, about ``most`` of them, chosen
-    by a hash of their id; languages with fewer than five texts are left out.
+    Learns from whole texts whose ``lang`` is known, about ``most`` of each language, chosen
+    by a hash of their id; of rare languages all texts count.  Languages with fewer
+    than five texts are left out.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = min(1.0, most / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("texts")))  # a row per language
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    sample = labelled.join(texts, "lang").where(chance * F.col("texts") < most)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -100,8 +102,8 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
     ``text_lang``, ``declared``, ``suffix`` and ``host``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Missing evidence counts as a value of
-    its own; a page with no text is judged by the rest.  A page's own first guess
-    never supports itself.  Without any language to choose from, ``lang`` is null.
+    its own.  A page without any letter in its text has no first guess: it is judged by
+    the rest and counts for no other page.  A page's own first guess never supports itself.  Without any language to choose from, ``lang`` is null.
     """
     langs, _ = model
     html, url = F.coalesce("html", F.lit("")), F.lower(F.coalesce("url", F.lit("")))
@@ -110,12 +112,14 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
         "page_id", F.lower(F.regexp_extract(html, r"(?is)<html[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
         .alias("declared"), host.alias("host"), visible_text(html).alias("text"))
     told = told.withColumns({"suffix": F.substring_index("host", ".", -1),
-                             "domain": F.substring_index("host", ".", -2)})
+                             "domain": F.substring_index("host", ".", -2),
+                             "written": F.col("text").rlike(r"\p{L}")})
     if not langs:
         none = F.lit(None).cast("string")
         return told.select("page_id", none.alias("lang"), F.lit(0.0).alias("confidence"),
                            none.alias("text_lang"), "declared", "suffix", "host")
-    known = settled(text_scores(told, model)).withColumn("guess", _best(F.col("scores")))
+    known = settled(text_scores(told, model)).withColumn(
+        "guess", F.when(F.col("written"), _best(F.col("scores"))))
     each = range(len(langs))
 
     def counted(*keys: str) -> DataFrame:
@@ -133,11 +137,12 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
     def log_posterior(i: int) -> Column:
         prior = F.lit(everywhere[i])
         for key in ("domain", "host"):
-            size = F.aggregate(f"{key}_n", F.lit(0.0), lambda a, b: a + b) - 1
+            size = F.aggregate(f"{key}_n", F.lit(0.0), lambda a, b: a + b) - F.col("written").cast("int")
             prior = (others(key, i) + SMOOTHING * prior) / (size + SMOOTHING)
         shown = [F.log((others(key, i) + SMOOTHING * everywhere[i]) / (total[i] + SMOOTHING))
                  for key in ("declared", "suffix")]
-        return TEXT_WEIGHT * F.col("scores")[i] + F.log(prior) + shown[0] + shown[1]
+        text = F.when(F.col("written"), TEXT_WEIGHT * F.col("scores")[i]).otherwise(0.0)
+        return text + F.log(prior) + shown[0] + shown[1]
 
     fused = known.withColumn("fused", F.array(*map(log_posterior, each)))
     top = F.array_max("fused")
@@ -145,7 +150,7 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame
     return fused.select(
         "page_id", names[_best(F.col("fused"))].alias("lang"),
         (1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("confidence"),
-        names[F.col("guess")].alias("text_lang"), "declared", "suffix", "host")
+        F.get(names, F.col("guess")).alias("text_lang"), "declared", "suffix", "host")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

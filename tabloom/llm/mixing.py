@@ -63,22 +63,28 @@ def draw_counts(quotas: list[int], shards: int, seed: int) -> np.ndarray:
     return drawn
 
 
+def document_key() -> Column:
+    """The id, source and text (by its hash) of a document."""
+    return F.struct("doc_id", "source", F.xxhash64("text").alias("mark"))
+
+
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
              block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS,
              seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Documents with their share in the mix, and the slots of the mix.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``.  Sources in code-point order,
-    null last, take the weights in turn.  The first table has ``doc_id``, ``size`` in
-    words, ``source``, ``source_size``, ``target``, ``source_no`` and ``start``, the place of the
+    null last, take the weights in turn.  The first table has ``row``, which tells rows
+    apart even where they repeat an id, ``size`` in words, ``source``, ``source_size``, ``target``, ``source_no`` and ``start``, the place of the
     document's first word in its source.  The second has ``source_no``, ``block`` and
     ``uses``.  Blocks hold ``block_words`` words, the last of a source perhaps fewer.
     The sources must be few enough to list on the driver: they are what weights are
     declared for.  An empty table, or one without words, gives an empty mix.
     """
     spark = docs.sparkSession
-    sized = settled(docs.select("doc_id", "source", F.coalesce(
+    sized = settled(docs.select(document_key().alias("key"), "source", F.coalesce(
         F.size(words_of(F.coalesce("text", F.lit("")))), F.lit(0)).cast("bigint").alias("size")))
+    sized = sized.withColumn("row", F.struct("key", F.monotonically_increasing_id().alias("n")))
     found = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"]))
     sizes = [r["n"] for r in found]
@@ -89,7 +95,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         [(i, r["source"], n, aim) for i, (r, n, aim) in enumerate(zip(found, sizes, aims))],
         "source_no int, _source string, source_size bigint, target double"))
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = running_total(known, "size", "doc_id", "start", within="source_no")
+    placed = running_total(known, "size", "key", "start", within="source_no").drop("key")
 
     drawn = draw_counts(quotas, shards, seed)
     first = np.cumsum(drawn, axis=0) - drawn
@@ -112,16 +118,16 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 def pieces(placed: DataFrame, uses: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The part of each document in each block of the mix.
 
-    ``doc_id``, ``uses``, and words ``skip`` to ``skip + words`` of the document.
+    ``row``, ``uses``, and words ``skip`` to ``skip + words`` of the document.
     """
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     parts = placed.where("size > 0").select(
-        "doc_id", "source_no", "start", "size",
+        "row", "source_no", "start", "size",
         F.explode(F.sequence(F.floor(F.col("start") / block_words), last)).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     return parts.join(uses, ["source_no", "block"]).select(
-        "doc_id", "uses", (begin - F.col("start")).alias("skip"), (end - begin).alias("words"))
+        "row", "uses", (begin - F.col("start")).alias("skip"), (end - begin).alias("words"))
 
 
 def mix_report(docs: DataFrame, **options) -> DataFrame:
@@ -132,30 +138,30 @@ def mix_report(docs: DataFrame, **options) -> DataFrame:
     """
     placed, uses = plan_mix(docs, **options)
     placed = settled(placed)
-    taken = pieces(placed, uses, options.get("block_words", BLOCK_WORDS)).groupBy("doc_id").agg(
+    taken = pieces(placed, uses, options.get("block_words", BLOCK_WORDS)).groupBy("row").agg(
         F.sum(F.col("uses") * F.col("words")).alias("taken"))
-    return placed.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target",
+    return placed.join(taken, "row", "left").select(
+        "row.key.doc_id", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
 
 
 def runs(parts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``: per time that the mix takes from a document, its taken
+    """``row`` and ``runs``: per time that the mix takes from a document, its taken
     words, as structs of ``skip`` and ``words`` that each span neighbouring blocks."""
-    passes = parts.groupBy("doc_id").agg(
+    passes = parts.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("skip", "words", "uses"))).alias("parts"),
-        F.max("uses").alias("most")).select("doc_id", "parts", F.explode(
+        F.max("uses").alias("most")).select("row", "parts", F.explode(
             F.sequence(F.lit(1).cast("bigint"), "most")).alias("pass"))
-    taken = passes.select("doc_id", F.filter("parts", lambda p: p["uses"] >= F.col("pass")).alias("taken"))
+    taken = passes.select("row", F.filter("parts", lambda p: p["uses"] >= F.col("pass")).alias("taken"))
 
     def end(part: Column) -> Column:
         return part["skip"] + part["words"]
 
     bounds = taken.select(
-        "doc_id",
+        "row",
         F.filter("taken", lambda p, i: ~end(F.get("taken", i - 1)).eqNullSafe(p["skip"])).alias("first"),
         F.filter("taken", lambda p, i: ~F.get("taken", i + 1)["skip"].eqNullSafe(end(p))).alias("last"))
-    return bounds.groupBy("doc_id").agg(F.flatten(F.collect_list(F.zip_with(
+    return bounds.groupBy("row").agg(F.flatten(F.collect_list(F.zip_with(
         "first", "last", lambda a, b: F.struct(
             a["skip"].alias("skip"), (end(b) - a["skip"]).alias("words"))))).alias("runs"))
 
@@ -165,13 +171,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Where the mix takes only some blocks of a document, each run of neighbouring
     blocks is a row of its own, cut from the text with all white space up to the next
-    word.  ``n_chars``, where there is such a column, follows the text.
+    word.  ``n_chars``, where there is such a column, follows the text.  Of rows that
+    repeat an id, its source and its text, one stands for all in the other columns.
     """
     placed, uses = plan_mix(docs, **options)
     taken = runs(pieces(placed, uses, options.get("block_words", BLOCK_WORDS)))
     # In a struct, no column of the documents can clash with those of the mix.
-    held = docs.select(F.struct("*").alias("doc"))
-    spaced = held.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).withColumn(
+    held = docs.select(F.struct("*").alias("doc"), document_key().alias("key")).dropDuplicates(["key"])
+    spaced = held.join(taken.withColumn("key", F.col("row.key")), "key").withColumn(
         "spaced", F.regexp_extract_all("doc.text", F.lit(SPACED_WORD), F.lit(0)))
     mixed = spaced.select("doc", F.explode(F.transform("runs", lambda r: F.array_join(F.slice(
         F.col("spaced"), (r["skip"] + 1).cast("int"), r["words"].cast("int")), ""))).alias("text"))

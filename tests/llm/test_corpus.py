@@ -346,6 +346,51 @@ def test_languages(spark, empty):
     assert unknown.where("lang is null").count() == 42
 
 
+def test_pages_without_text_and_rare_languages(spark):
+    rng = random.Random(2)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+
+    known = spark.createDataFrame([(i, "xx", text("abcde")) for i in range(300)]
+                                  + [(i, "yy", text("vwxyz")) for i in range(6)],
+                                  "doc_id bigint, lang string, text string")
+    model = language_id.fit_text_model(known, most=30)
+    assert model[0] == ["xx", "yy"]
+    rows = [(i, "http://a.example.yy/", "<p></p>") for i in range(30)]
+    rows += [(100 + i, f"http://b{i}.example.yy/", f"<p>{text('vwxyz')}</p>") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.lang for r in language_id.identify(pages, model).collect()} == {"yy"}
+
+
+def test_mix_of_texts_that_share_an_id(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 60) for _ in range(15)]
+    rows = [(i % 5, f"s{i % 3}", t) for i, t in enumerate(texts)] + [(0, "s0", texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    report = mixing.mix_report(docs, block_words=16).collect()
+    mixed = mixing.mixed_documents(docs, block_words=16).collect()
+    assert len(report) == 16 and all(r.taken <= 180 for r in report)
+    assert sum(r.taken for r in report) == sum(len(r.text.split()) for r in mixed)
+    assert 0.9 < sum(r.taken for r in report) / 960 < 1.1
+
+
+def test_template_family_loses_no_pair(spark):
+    """Members share 79% of their text; each pair to find shares 82%."""
+    rng = random.Random(4)
+    template, texts = sentence(rng, 300), []
+    for _ in range(150):
+        own = sentence(rng, 40).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:9], *sentence(rng, 31).split()])]
+    texts += [" ".join([template, sentence(rng, 40)]) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id: r.keep_id for r in near_dedup.find_near_copies(docs).collect()}
+    alike = [i for i in range(0, 300, 2) if similarity(texts[i], texts[i + 1]) >= 0.8]
+    assert similarity(texts[-1], texts[-2]) < 0.8 and len(alike) == 150
+    assert sum(kept[i] == kept[i + 1] for i in alike) >= 149
+    assert len(set(kept.values())) > 900
+
+
 def test_texts_that_share_an_id_both_stay(spark):
     rng = random.Random(9)
     one, two = sentence(rng, 50), sentence(rng, 50)
@@ -355,6 +400,15 @@ def test_texts_that_share_an_id_both_stay(spark):
         assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted([(5, one), (5, two)])
 
 
+def test_pipeline_run(spark, sf0001, docs, tmp_path):
+    done = corpus_pipeline.run(spark, sf0001)
+    assert done.columns == ["doc_id", "ids"] and done.count() > 50
+    for name, rows in (("documents", docs.limit(0)), ("labels", spark.createDataFrame(
+            [], "doc_id bigint, quality int"))):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_stages_keep_the_columns(spark, docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
