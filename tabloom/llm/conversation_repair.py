@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import batched, chain, groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 ENDINGS = ".!?"
 REROLE, DELETE, INSERT, UNFINISHED = 3, 4, 3, 3
-NAMES = {"u": "user", "a": "assistant"}
+NAMES = {"u": b"user", "a": b"assistant"}
 LEGAL = {"su", "ua", "au"}
 # The state is the initial of the last role, or nothing at the start.
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
@@ -83,21 +82,39 @@ def precedes(a: Audit, b: Audit) -> bool:
     return x.edit < y.edit
 
 
-class Repair(NamedTuple):
-    """The cheapest way to one state; ``text`` is the running digest of the lines it writes."""
+class Repair:
+    """The cheapest way to one state: a cheaper beginning, one more edit and the ``line`` it writes.
 
-    cost: int
-    audit: Audit
-    text: hashlib._Hash
-    begun: bool = False
+    Most ways are soon beaten, so the audit and the digest of the lines wait until needed.
+    """
+
+    __slots__ = ("cost", "before", "edit", "line", "begun", "_audit", "_text")
+
+    def __init__(self, cost: int, before: Repair | None, edit: str = "", line: tuple[bytes, ...] | None = None):
+        self.cost, self.before, self.edit, self.line = cost, before, edit, line
+        self.begun = line is not None or before is not None and before.begun
+        self._audit = self._text = None
+
+    @property
+    def audit(self) -> Audit:
+        if self._audit is None:
+            self._audit = Audit(self.edit, self.before.audit) if self.before else Audit()
+        return self._audit
+
+    @property
+    def text(self) -> hashlib._Hash:
+        if self._text is None:
+            self._text = self.before.text if self.before else hashlib.sha256()
+            if self.line is not None:
+                self._text = self._text.copy()
+                for part in (b"\n" * self.before.begun, *self.line):
+                    self._text.update(part)
+        return self._text
 
-    def then(self, cost: int, edit: str, line: str | None = None) -> Repair:
-        """This way and one more edit, which writes ``line`` if there is one."""
-        text = self.text
-        if line is not None:
-            text = text.copy()
-            text.update(("\n" * self.begun + line).encode())
-        return Repair(self.cost + cost, Audit(edit, self.audit), text, self.begun or line is not None)
+    def settle(self) -> None:
+        """Work out the audit and the digest, and let go of the texts behind them."""
+        self._audit, self._text = self.audit, self.text
+        self.before = self.line = None
 
 
 def offer(ways: dict[str, Repair], state: str, way: Repair) -> None:
@@ -106,17 +123,26 @@ def offer(ways: dict[str, Repair], state: str, way: Repair) -> None:
         ways[state] = way
 
 
-def with_inserts(ways: dict[str, Repair]) -> dict[str, Repair]:
+def settled_ways(ways: dict[str, Repair]) -> dict[str, Repair]:
+    """Add inserted turns, and drop ways that can't be the cheapest any more."""
     for _ in range(2):  # a question and an answer; more would only lead back
         for state, way in list(ways.items()):
-            role = FOLLOWS[state][-1]
-            offer(ways, role, way.then(INSERT, "I", f"{NAMES[role]}:"))
+            new = FOLLOWS[state][-1]
+            if new not in ways or ways[new].cost >= way.cost + INSERT:
+                offer(ways, new, Repair(way.cost + INSERT, way, "I", (NAMES[new], b":")))
+    # After an answer all goes on as at the start or after a system turn, but for a
+    # system turn that must be deleted.
+    for state, ahead in (("", DELETE), ("s", 0)):
+        if state in ways and ways[state].cost > ways["a"].cost + ahead:
+            del ways[state]
+    for way in ways.values():
+        way.settle()
     return ways
 
 
 def repair_rows(rows: Iterator[tuple[int | None, str, str]]) -> tuple:
     """The report of one conversation, given its rows (turn, role, text) in order."""
-    ways = with_inserts({"": Repair(0, Audit(), hashlib.sha256())})
+    ways = settled_ways({"": Repair(0, None)})
     seen: set[bytes] = set()
     blank = duplicate = truncated = illegal = distinct = 0
     first = last = before = None
@@ -126,8 +152,8 @@ def repair_rows(rows: Iterator[tuple[int | None, str, str]]) -> tuple:
         initial = role[:1]
         illegal += before is not None and before + initial not in LEGAL
         before = initial
-        known = hashlib.blake2b(f"{len(role)}:{role}{text}".encode(), digest_size=16).digest()
-        shown = text.rstrip(SPACES)
+        name, body, shown = role.encode(), text.encode(), text.rstrip(SPACES)
+        known = hashlib.blake2b(b"%d:%b%b" % (len(name), name, body), digest_size=16).digest()
         is_blank, is_copy = not shown, known in seen
         seen.add(known)
         cut_short = not is_blank and not is_copy and shown[-1] not in ENDINGS
@@ -135,14 +161,14 @@ def repair_rows(rows: Iterator[tuple[int | None, str, str]]) -> tuple:
                                        truncated + cut_short)
         after: dict[str, Repair] = {}
         for state, way in ways.items():
-            offer(after, state, way.then(DELETE, "D"))
+            offer(after, state, Repair(way.cost + DELETE, way, "D"))
             if not is_blank and not is_copy:
-                extra = UNFINISHED * cut_short
+                cost = way.cost + UNFINISHED * cut_short
                 if initial and initial in FOLLOWS[state]:
-                    offer(after, initial, way.then(extra, "K", f"{role}:{text}"))
+                    offer(after, initial, Repair(cost, way, "K", (name, b":", body)))
                 new = FOLLOWS[state][-1]
-                offer(after, new, way.then(REROLE + extra, "R", f"{NAMES[new]}:{text}"))
-        ways = with_inserts(after)
+                offer(after, new, Repair(cost + REROLE, way, "R", (NAMES[new], b":", body)))
+        ways = settled_ways(after)
     best: dict[str, Repair] = {}
     for state in COMPLETE:
         if state in ways:
