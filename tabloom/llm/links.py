@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tabloom.llm.spread import join_spread, loop_tables, settled
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link to a smaller one or is the centre of such links."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up + down > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,16 +26,15 @@ def components(links: DataFrame) -> DataFrame:
     with loop_tables(links.sparkSession) as rewritten:
         links = rewritten(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                           .where("a <> b").distinct())
-        state = None
-        while state != (state := _state(links)):
+        while not _are_stars(links):
             # Larger neighbours of a node go to its smallest neighbour ...
             both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            least = settled(both.groupBy("a").agg(F.min("b").alias("least"))
+            least = rewritten(both.groupBy("a").agg(F.min("b").alias("least"))
                             .select(F.col("a").alias("b"), F.least("a", "least").alias("least")))
-            links = settled(join_spread(links, least, ["b"])
+            links = rewritten(join_spread(links, least, ["b"])
                             .select("a", F.col("least").alias("b")).distinct())
             # ... and then the node with its smaller neighbours.
-            least = settled(links.groupBy("a").agg(F.min("b").alias("least")))
+            least = rewritten(links.groupBy("a").agg(F.min("b").alias("least")))
             links = rewritten(join_spread(links, least, ["a"]).select(
                 F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                   F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ RARE = 32  # a shingle is rare when no more texts hold it
 PAIRS_A_COPY = 500
 SEED = 5
 UNHIT = np.uint64(2**64 - 1)
+Rewriter = Callable[[DataFrame], DataFrame]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -150,7 +151,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .dropDuplicates(["digest"]))
 
 
-def with_hubs(keys: DataFrame, most: int) -> DataFrame:
+def with_hubs(keys: DataFrame, most: int, rewritten: Rewriter) -> DataFrame:
     """Add ``hubs``: up to ``most`` texts of the same key that may be hubs.
 
     Texts outside the key's main group come first, and else an order common to all
@@ -160,16 +161,16 @@ def with_hubs(keys: DataFrame, most: int) -> DataFrame:
     drawn = (keys.where("hub").withColumn("place", F.row_number().over(
         Window.partitionBy("key").orderBy(*order))).where(F.col("place") <= most)
         .groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("hubs")))
-    return settled(join_spread(keys, settled(drawn), ["key"]))
+    return rewritten(join_spread(keys, rewritten(drawn), ["key"]))
 
 
-def overlapping(pairs: DataFrame, held: DataFrame) -> DataFrame:
+def overlapping(pairs: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataFrame:
     """``a`` and ``b``: the pairs (``node``, ``hub``) whose shingles overlap by at least 0.8.
 
     A hub of very many pairs is copied once for every few hundred of them, so that
     neither its pairs nor its shingles gather in one task.
     """
-    parts = settled(pairs.groupBy("hub").agg(
+    parts = rewritten(pairs.groupBy("hub").agg(
         F.ceil(F.count("*") / PAIRS_A_COPY).cast("int").alias("parts")))
     dealt = join_spread(pairs, parts, ["hub"]).select(
         "node", "hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
@@ -181,7 +182,7 @@ def overlapping(pairs: DataFrame, held: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
-def by_rare_shingles(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+def by_rare_shingles(held: DataFrame, rewritten: Rewriter) -> tuple[DataFrame, DataFrame]:
     """Pairs of different groups that share a shingle held by few, and the nodes that may
     have other partners.
 
@@ -197,7 +198,7 @@ def by_rare_shingles(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = each.groupBy("shingle").count().where(F.col("count") <= RARE)
     rare = each.join(counts, "shingle").groupBy("node", "root", "n").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
-    rare = settled(rare)
+    rare = rewritten(rare)
 
     def first(share: int, name: str) -> DataFrame:
         return rare.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("root").alias(f"{name}_root"), F.explode(
@@ -213,7 +214,7 @@ def by_rare_shingles(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     rares = F.coalesce("rare", F.lit(0))
     left = known.where(rares <= F.floor(F.col("n") / 5)).select(
         "node", (rares <= F.floor(F.col("n") / 9)).alias("hub"))
-    return settled(pairs), settled(left)
+    return rewritten(pairs), rewritten(left)
 
 
 def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -227,36 +228,36 @@ def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
     every pair with a common key is compared, ruled out by its rare shingles, or in one
     group already.
     """
-    rows = texts.select("node", F.explode("keys").alias("key"))
-    shared = settled(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    keys = settled(join_spread(rows, shared, ["key"]).select(
-        "key", "node", F.lit(True).alias("hub"), F.col("node").alias("root"),
-        F.lit(None).cast("bigint").alias("main")))
-    nodes = settled(texts.join(keys.select("node").distinct(), "node").select("node", "digest", "some_id"))
-    held = settled(shingle_sets(matching(docs, nodes.select(F.col("some_id").alias("doc_id"))))
-                   .join(nodes, "digest").select("node", "held"))
-    groups, turn = None, 0
     with loop_tables(docs.sparkSession) as rewritten:
+        rows = texts.select("node", F.explode("keys").alias("key"))
+        shared = rewritten(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+        keys = rewritten(join_spread(rows, shared, ["key"]).select(
+            "key", "node", F.lit(True).alias("hub"), F.col("node").alias("root"),
+            F.lit(None).cast("bigint").alias("main")))
+        nodes = rewritten(texts.join(keys.select("node").distinct(), "node").select("node", "digest", "some_id"))
+        held = rewritten(shingle_sets(matching(docs, nodes.select(F.col("some_id").alias("doc_id"))))
+                       .join(nodes, "digest").select("node", "held"))
+        groups, turn = None, 0
         while groups is None or not keys.isEmpty():
             turn += 1
             if turn == 2:
-                roots = settled(keys.select("node", "root").distinct())
-                pairs, left = by_rare_shingles(held.join(roots, "node"))
-                keys = settled(keys.drop("hub").join(left, "node"))
+                roots = rewritten(keys.select("node", "root").distinct())
+                pairs, left = by_rare_shingles(held.join(roots, "node"), rewritten)
+                keys = rewritten(keys.drop("hub").join(left, "node"))
             else:
-                met = with_hubs(keys, 1 if turn == 1 else HUBS << turn)
+                met = with_hubs(keys, 1 if turn == 1 else HUBS << turn, rewritten)
                 is_hub = F.array_contains("hubs.node", F.col("node"))
-                pairs = settled(met.select("node", "root", is_hub.alias("both"), F.explode("hubs").alias("other"))
+                pairs = rewritten(met.select("node", "root", is_hub.alias("both"), F.explode("hubs").alias("other"))
                                 .where("root <> other.root and (node > other.node or not both)")
                                 .select("node", F.col("other.node").alias("hub")).distinct())
-                keys = settled(met.where(~is_hub).drop("hubs"))
-            found = settled(overlapping(pairs, held))
+                keys = rewritten(met.where(~is_hub).drop("hubs"))
+            found = rewritten(overlapping(pairs, held, rewritten))
             if groups is None or not found.isEmpty():
                 groups = rewritten(components(found if groups is None else groups.unionByName(found)))
-                keys = settled(keys.drop("root").join(
+                keys = rewritten(keys.drop("root").join(
                     groups.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
                     .withColumn("root", F.coalesce("root", "node")))
-            apart = settled(keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("hub").alias("hub"))
+            apart = rewritten(keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("hub").alias("hub"))
                             .groupBy("key").agg(F.count("*").alias("roots"), F.max("hub").alias("more"),
                                                 F.max_by("root", "n").alias("main"))
                             .where("roots > 1 and more").select("key", "main"))

@@ -16,6 +16,7 @@ from tabloom.llm import files
 from tabloom.session import shared_dir, work_path
 
 HOT_SHARE = 1000
+SMALL_BYTES = 4 << 20
 WALK_STEPS = 64
 
 
@@ -48,6 +49,12 @@ def loop_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
         files.remove_made(folder)
 
 
+def from_small_files(rows: DataFrame) -> bool:
+    """Whether the rows come from files of a few megabytes, which one task can hold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= SMALL_BYTES and bool(rows.inputFiles())
+
+
 def join_spread(rows: DataFrame, table: DataFrame, keys: list[str],
                 how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` (one row per key) although few keys may hold most rows.
@@ -55,8 +62,11 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str],
     A key is hot when it holds more than a thousandth of the rows.  There can be
     at most 1,000 such keys, so their part of ``table`` is broadcast and their
     rows never meet in one task; all other keys take an ordinary join.  Null
-    keys match nothing.  ``how`` is ``inner`` or ``left``.
+    keys match nothing.  ``how`` is ``inner`` or ``left``.  Rows from small files need
+    none of this and are joined at once.
     """
+    if from_small_files(rows):
+        return rows.join(table, keys, how)
     counts = rows.groupBy(*keys).count()
     limit = max(1, rows.count() // HOT_SHARE)
     hot = settled(counts.where(F.col("count") > limit).select(*keys).join(table, keys, "inner")
