@@ -19,7 +19,7 @@ from tabloom.operators.encode import CODE_SUFFIX, code_columns, frequency_indexe
 from tabloom.operators.metrics import exact_auc
 from tabloom.operators.models import (class_probability, importance_table, load_pipeline,
                                       data_version, is_current, model_location, save_model,
-                                      slot_table, spread_for_training, vector_rows)
+                                      slot_table, spread_for_training, vector_rows, weighted_rows)
 from tabloom.operators.split import split_by_key
 from tabloom.functions import serving_day
 from tabloom.plans.clicks import (LABEL, SEED, chosen_feature_names, chosen_features,
@@ -32,6 +32,8 @@ HOUR_OF_DAY_SQL = "SELECT *, try_cast(substring(cast(hour AS string), 7, 2) AS i
 TREES = 10
 DEPTH = 10
 MIN_BINS = 70
+# Every task carries the trees since the last checkpoint.
+CHECKPOINT_TREES = 3
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -43,16 +45,19 @@ def fit_click_model(train: DataFrame, features: list[str], trees: int = TREES,
     """Fit hr derivation + one multi-column indexer + assembler + boosted trees.
 
     Codes are fitted on the training rows only; nulls and unseen values share
-    one extra code, and the bin count covers every code.
+    one extra code, and the bin count covers every code.  Trees only see codes and
+    label, so rows that agree in these are learned as one with their number as weight.
     """
     hr_stage = SQLTransformer(statement=HOUR_OF_DAY_SQL)
     staged = hr_stage.transform(train)
     indexer = frequency_indexer(features).fit(staged)
     bins = max([MIN_BINS] + [len(labels) + 1 for labels in indexer.labelsArray])
     assembler = VectorAssembler(inputCols=code_columns(features), outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees,
-                        maxDepth=depth, maxBins=bins, seed=seed)
-    training = spread_for_training(with_label(assembler.transform(indexer.transform(staged)))).persist()
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", maxIter=trees,
+                        maxDepth=depth, maxBins=bins, seed=seed,
+                        checkpointInterval=CHECKPOINT_TREES)
+    coded = with_label(indexer.transform(staged)).select("label", *code_columns(features))
+    training = spread_for_training(assembler.transform(weighted_rows(coded, bins))).persist()
     try:
         model = gbt.fit(training)
     finally:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabloom.operators.models import class_probability, data_version, load_pipeline, save_model
+from tabloom.operators.models import (class_probability, data_version, load_pipeline, save_model,
+                                      weighted_rows)
 from tabloom.plans import churn_model, click_model, clicks, flower_model, rul_model
 from tabloom.plans.flowers import MEASUREMENTS
 
@@ -214,3 +215,10 @@ def test_click_job_delivers_reports_and_the_model_that_scores(spark, sf0001, tmp
 def test_absent_class_has_no_chance(spark):
     one_class = spark.createDataFrame([(Vectors.dense([1.0]),)], ["probability"])
     assert one_class.select(class_probability().alias("p")).first().p == 0.0
+
+
+def test_equal_rows_are_learned_once_with_their_number(spark):
+    rows = spark.createDataFrame([(1.0, 0.0), (1.0, 0.0), (0.0, 2.0)], "label double, code double")
+    weighted = weighted_rows(rows, least=2).collect()
+    assert sorted(map(tuple, weighted)) == [(0.0, 2.0, 1.0), (1.0, 0.0, 2.0)]
+    assert [r.weight for r in weighted_rows(rows, least=3).collect()] == [1.0] * 3
