@@ -33,13 +33,15 @@ def past_counts(rows: DataFrame, column: str) -> DataFrame:
 def with_click_history(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``id`` and, for each of ``columns``, the value's views and clicks in strictly earlier hours.
 
-    Rows that repeat an id count once.  Both numbers are null where the value is
+    Rows that repeat an id count once; they are kept whole until then, so that
+    all columns share one shuffle.  Both numbers are null where the value is
     null or the hour isn't valid.  Joins are on value and hour, which spreads hot
     values, and small tables of counts are broadcast.
     """
     columns = columns or TRACKED
-    rows = df.select("id", LABEL, F.when(is_valid_hour("hour"), F.col("hour")).alias("hour"),
-                     *columns).dropDuplicates(["id"])
+    served = F.struct(LABEL, F.when(is_valid_hour("hour"), F.col("hour")).alias("hour"), *columns)
+    rows = df.select("id", served.alias("served")).repartition("id").groupBy("id").agg(
+        F.any_value("served").alias("served")).select("id", "served.*")
     result = rows
     for column in columns:
         result = result.join(past_counts(rows, column), [column, "hour"], "left")
