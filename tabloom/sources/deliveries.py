@@ -46,5 +46,6 @@ def add_delivery(delivery: DataFrame, path: str, day: int) -> tuple[int, int, in
             sum(after.values()))
 
 
-def _files_a_day(rows: int, rows_per_file: int = 5_000_000) -> int:
+def _files_a_day(rows: int, rows_per_file: int = 1_000_000) -> int:
+    """How many files a day gets; the task that writes one sorts its rows in memory."""
     return max(1, -(-rows // rows_per_file))

@@ -54,3 +54,7 @@ def test_deliveries_add_each_impression_once(spark, tmp_path):
     assert load(141023) == (0, 0, 0, 4)
     stored = spark.read.parquet(path).select("id", "hour", "site").collect()
     assert sorted(map(tuple, stored)) == [(1, 14102100, "a"), (2, 14102123, None), (3, 14102205, "b"), (4, 99, "c")]
+
+
+def test_large_deliveries_are_written_by_many_tasks():
+    assert [deliveries._files_a_day(n) for n in (0, 1_000_000, 15_000_000)] == [1, 1, 15]
