@@ -31,12 +31,19 @@ def _long_table(values: DataFrame, columns: list[tuple[str, str]], value_name: s
 
 
 def distinct_profile(df: DataFrame, columns: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Exact distinct non-null count per column, from one aggregate.
+    """Exact distinct non-null count per column.
+
+    Values are counted as rows of column number and text, so a task that meets
+    many of them holds each value alone and not a row as wide as the table.
 
     Output: column_name, column_type, distinct_count, position (schema order).
     """
     columns = columns or profile_columns(df)
-    counts = df.agg(*[F.count_distinct(F.col(name)).alias(name) for name, _ in columns])
+    numbers = [str(i) for i in range(len(columns))]
+    texts = df.select(*[F.col(name).cast("string").alias(i) for i, (name, _) in zip(numbers, columns)])
+    values = texts.unpivot([], numbers, "number", "value").where("value is not null").distinct()
+    counts = values.agg(*[F.count_if(F.col("number") == i).alias(name)
+                          for i, (name, _) in zip(numbers, columns)])
     return _long_table(counts, columns, "distinct_count")
 
 
