@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from tabloom.operators.split import key_hash
+
 
 def profile_columns(df: DataFrame) -> list[tuple[str, str]]:
     """(name, 'string' | 'int') for every string and 32-bit int column, in order."""
@@ -80,20 +82,18 @@ def low_cardinality(profile: DataFrame, max_distinct: int = 70,
 def quality_counts(df: DataFrame, hour_col: str, valid_hour, long_limit: int = 100) -> DataFrame:
     """Null, over-long, malformed-hour, row and repeated-row counts.
 
-    One shuffle: rows are grouped by their full value (so repeats collapse
-    map-side), and every count is a weighted sum over the groups.
+    Only two 64-bit hashes of each row are shuffled, to find the repeated ones.
     """
     cols = df.columns
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    aggs = [F.sum(n).alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
-    aggs += [F.sum(F.when(F.col(c).isNull(), n).otherwise(0)).alias(f"nulls:{c}") for c in cols]
-    aggs += [F.sum(F.when(F.length(c) > long_limit, n).otherwise(0)).alias(f"long:{c}")
-             for c in strings]
-    aggs.append(F.sum(F.when(F.col(hour_col).isNotNull() & ~valid_hour(hour_col), n)
-                      .otherwise(0)).alias(f"malformed_hour:{hour_col}"))
-    totals = grouped.agg(*aggs).withColumn(
+    distinct = df.select(key_hash(1, *cols).alias("a"), key_hash(2, *cols).alias("b")).distinct().agg(
+        F.count("*").alias("distinct_rows"))
+    aggs = [F.count("*").alias("rows")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls:{c}") for c in cols]
+    aggs += [F.count_if(F.length(c) > long_limit).alias(f"long:{c}") for c in strings]
+    aggs.append(F.count_if(F.col(hour_col).isNotNull() & ~valid_hour(hour_col))
+                .alias(f"malformed_hour:{hour_col}"))
+    totals = df.agg(*aggs).crossJoin(distinct).withColumn(
         "repeated_rows", F.col("rows") - F.col("distinct_rows"))
     names = [c for c in totals.columns if c != "distinct_rows"]
     long = totals.select(*[F.col(f"`{c}`").cast("long").alias(c) for c in names]).unpivot(

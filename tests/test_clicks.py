@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.plans import clicks
+from tabloom.plans import click_history, clicks
 from tests.oracle import assert_matches
 
 CASES = [
@@ -62,3 +62,20 @@ def test_column_without_values_keeps_its_row(spark, sf0001, tmp_path):
     got = {r.column_name: r for r in clicks.click_univariate_auc(spark, str(tmp_path)).collect()}
     assert sorted(got) == sorted(clicks.SCORE_COLUMNS)
     assert tuple(got["C20"]) == ("C20", 0, 0, None)
+
+
+def test_profiles_hold_no_whole_rows(spark, sf0001):
+    """Tasks that look for distinct values or repeated rows hold short keys only."""
+    df = clicks.impressions(spark, sf0001)
+    for query in (clicks.impressions_distinct_profile, clicks.impressions_quality_report):
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        keys = [part.split("]")[0].split(", ") for part in plan.split("keys=[")[1:]]
+        assert max(map(len, keys)) == 2 < len(df.columns)
+
+
+def test_click_history_drops_repeats_in_one_shuffle(spark, sf0001):
+    result = click_history.impression_click_history(spark, sf0001)
+    assert result.count() == clicks.impressions(spark, sf0001).select("id").distinct().count()
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial")[0]
+    assert plan.count("ReusedExchange") >= len(click_history.TRACKED)
