@@ -30,6 +30,7 @@ COORDINATES = BANDS * WIDTH
 HUBS = 4  # doubled with each turn
 RARE = 32  # a shingle is rare when no more texts hold it
 PAIRS_A_COPY = 500
+TEXTS_AT_ONCE = 500  # whose darts are held in memory together
 SEED = 5
 UNHIT = np.uint64(2**64 - 1)
 Rewriter = Callable[[DataFrame], DataFrame]
@@ -122,7 +123,8 @@ def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_sha256``, ``digest`` of all shingles and ``keys`` of the bands; the
     last two are null for texts without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches
+                      for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             texts = _regions(batch)
             found = iter(band_keys(throw_darts([t for t in texts if t is not None])))
             yield pa.RecordBatch.from_arrays(
@@ -247,8 +249,9 @@ def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
             else:
                 met = with_hubs(keys, 1 if turn == 1 else HUBS << turn, rewritten)
                 is_hub = F.array_contains("hubs.node", F.col("node"))
-                pairs = rewritten(met.select("node", "root", is_hub.alias("both"), F.explode("hubs").alias("other"))
-                                .where("root <> other.root and (node > other.node or not both)")
+                others = F.filter("hubs", lambda hub: (hub.root != F.col("root"))
+                                  & ((F.col("node") > hub.node) | ~is_hub))
+                pairs = rewritten(met.select("node", F.explode(others).alias("other"))
                                 .select("node", F.col("other.node").alias("hub")).distinct())
                 keys = rewritten(met.where(~is_hub).drop("hubs"))
             found = rewritten(overlapping(pairs, held, rewritten))
