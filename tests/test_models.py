@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabloom.operators.models import (class_probability, data_version, load_pipeline, save_model,
-                                      weighted_rows)
+                                      training_partitions, weighted_rows)
 from tabloom.plans import churn_model, click_model, clicks, flower_model, rul_model
 from tabloom.plans.flowers import MEASUREMENTS
 
@@ -222,3 +222,9 @@ def test_equal_rows_are_learned_once_with_their_number(spark):
     weighted = weighted_rows(rows, least=2).collect()
     assert sorted(map(tuple, weighted)) == [(0.0, 2.0, 1.0), (1.0, 0.0, 2.0)]
     assert [r.weight for r in weighted_rows(rows, least=3).collect()] == [1.0] * 3
+
+
+def test_passes_over_training_rows_start_few_tasks():
+    assert training_partitions(4_000, 7) == 2
+    assert training_partitions(415_000, 7) == 8
+    assert training_partitions(25_000_000, 7) < 100
