@@ -228,3 +228,8 @@ def test_passes_over_training_rows_start_few_tasks():
     assert training_partitions(4_000, 7) == 2
     assert training_partitions(415_000, 7) == 8
     assert training_partitions(25_000_000, 7) < 100
+
+
+def test_fits_that_run_at_once_need_fewer_tasks_each():
+    assert training_partitions(415_000, 7, alone=False) == 3
+    assert training_partitions(25_000_000, 7, alone=False) < 50
