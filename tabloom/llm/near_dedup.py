@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm.links import components
@@ -27,8 +27,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, WIDTH = 36, 7
 COORDINATES = BANDS * WIDTH
-HUBS = 4  # doubled with each turn
-RARE = 32  # a shingle is rare when no more texts hold it
+JOINED = 0.5  # another hub is worth its turn when the last one left no more than this share apart
 PAIRS_A_COPY = 500
 TEXTS_AT_ONCE = 500  # whose darts are held in memory together
 SEED = 5
@@ -153,21 +152,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
             .dropDuplicates(["digest"]))
 
 
-def with_hubs(keys: DataFrame, most: int, rewritten: Rewriter) -> DataFrame:
-    """Add ``hubs``: up to ``most`` texts of the same key that may be hubs.
-
-    Texts outside the key's main group come first, and else an order common to all
-    keys decides, so that the keys of one family tend to share their hubs.
-    """
-    order = [F.coalesce(F.col("root") == F.col("main"), F.lit(True)), F.xxhash64("node"), F.col("node")]
-    drawn = (keys.where("hub").withColumn("place", F.row_number().over(
-        Window.partitionBy("key").orderBy(*order))).where(F.col("place") <= most)
-        .groupBy("key").agg(F.collect_list(F.struct("node", "root")).alias("hubs")))
-    return rewritten(join_spread(keys, rewritten(drawn), ["key"]))
-
-
-def overlapping(pairs: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataFrame:
-    """``a`` and ``b``: the pairs (``node``, ``hub``) whose shingles overlap by at least 0.8.
+def side_by_side(pairs: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataFrame:
+    """The pairs (``node``, ``hub``) with the shingles of both, ``held`` and ``other``.
 
     A hub of very many pairs is copied once for every few hundred of them, so that
     neither its pairs nor its shingles gather in one task.
@@ -178,94 +164,118 @@ def overlapping(pairs: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataF
         "node", "hub", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
     others = parts.join(held.select(F.col("node").alias("hub"), F.col("held").alias("other")), "hub").select(
         "hub", "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    both = dealt.join(held, "node").join(others, ["hub", "part"])
+    return dealt.join(held, "node").join(others, ["hub", "part"])
+
+
+def overlapping(pairs: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataFrame:
+    """``a`` and ``b``: the pairs (``node``, ``hub``) whose shingles overlap by at least 0.8."""
     common = F.size(F.array_intersect("held", "other"))
-    return both.where(common / (F.size("held") + F.size("other") - common) >= SIMILAR).select(
+    return side_by_side(pairs, held, rewritten).where(
+        common / (F.size("held") + F.size("other") - common) >= SIMILAR).select(
         F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
-def by_rare_shingles(held: DataFrame, rewritten: Rewriter) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different groups that share a shingle held by few, and the nodes that may
-    have other partners.
+def own_shares(held: DataFrame) -> DataFrame:
+    """``node`` and ``own``: the share of its shingles that no other text has.  It is least for
+    the texts in the middle of a family."""
+    single = held.select("node", F.explode("held").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").count()
+    return held.join(single, "node", "left").select(
+        "node", (F.coalesce("count", F.lit(0)) / F.size("held")).alias("own"))
+
+
+def by_differences(family: DataFrame, held: DataFrame, rewritten: Rewriter) -> DataFrame:
+    """Pairs (``node``, ``hub``) of different groups that may be similar, among texts with a hub
+    in common.  ``family`` has ``node``, its ``root`` and the ``hub`` it was compared with.
 
-    Members of a family share a template, so most of their shingles say nothing.  Of
-    two sets with an overlap of 0.8 the smaller one lacks at most a ninth of its
-    shingles in the other, and the larger one a fifth.  So when the sets are ordered
-    alike, rarest shingle first, their first ninth and fifth must meet.  If either of
-    these parts is rare throughout, an index of rare shingles finds the pair.  Other
-    partners have only those nodes whose first fifth isn't, and of two such partners
-    one at least is a ``hub``, whose first ninth isn't either.
+    Members of a family share most shingles, so these say nothing.  What counts is where
+    a text differs from the hub: shingles that only one of the two has.  Let two texts
+    have n and m shingles, a and b of them differences.  Their overlap is 0.8 or more
+    when they differ from each other in (n + m) / 9 shingles at most, so they must share
+    (a + b - (n + m) / 9) / 2 differences.  (If that is none, both are similar to the hub and
+    in one group.)  With the rarest differences first, the first one they share comes
+    early in both: in the first ninth of n for the text with the smaller a - n / 9,
+    and in the first quarter for the other.
     """
-    each = held.select("node", "root", F.size("held").alias("n"), F.explode("held").alias("shingle"))
-    counts = each.groupBy("shingle").count().where(F.col("count") <= RARE)
-    rare = each.join(counts, "shingle").groupBy("node", "root", "n").agg(
-        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("rare"))
-    rare = rewritten(rare)
+    each = rewritten(side_by_side(family.select("node", "hub"), held, rewritten).select(
+        "node", "hub", F.size("held").alias("n"), F.concat(
+            F.array_except("held", "other"), F.array_except("other", "held")).alias("differences"))
+        .join(family, ["node", "hub"]).select(
+            "node", "hub", "root", "n", F.size("differences").alias("differ"),
+            F.explode("differences").alias("shingle")))
+    counts = rewritten(each.groupBy("hub", "shingle").agg(
+        F.count("*").alias("count"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where("least <> most").select("hub", "shingle", "count"))
+    shared = rewritten(join_spread(each, counts, ["hub", "shingle"]).groupBy("node", "hub", "root", "n", "differ").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")))
 
     def first(share: int, name: str) -> DataFrame:
-        return rare.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("root").alias(f"{name}_root"), F.explode(
-            F.slice("rare", F.lit(1), F.floor(F.col("n") / share).cast("int") + 1)).alias("r")).where(
-            "r.count > 1").select(name, f"{name}_n", f"{name}_root", "r.shingle")
-
-    pairs = first(9, "node").join(first(5, "hub"), "shingle").where(
-        "node_n < hub_n or node_n = hub_n and node < hub").where(
-        (F.col("node_n") >= SIMILAR * F.col("hub_n")) & (F.col("node_root") != F.col("hub_root"))
-    ).select("node", "hub").distinct()
-    known = held.select("node", F.size("held").alias("n")).join(
-        rare.select("node", F.size("rare").alias("rare")), "node", "left")
-    rares = F.coalesce("rare", F.lit(0))
-    left = known.where(rares <= F.floor(F.col("n") / 5)).select(
-        "node", (rares <= F.floor(F.col("n") / 9)).alias("hub"))
-    return rewritten(pairs), rewritten(left)
+        # Differences that no other group has come before all others.
+        single = F.col("differ") - F.size("shared")
+        early = F.greatest(F.floor(F.col("n") / share).cast("int") + 1 - single, F.lit(0))
+        return shared.select("hub", F.struct("node", "root", "n", "differ", (
+            9 * F.col("differ") - F.col("n")).alias("excess")).alias(name), single.alias("single"),
+            F.posexplode(F.slice("shared", F.lit(1), early)).alias("place", "r")).select(
+            "hub", "r.shingle", name,
+            (F.col(f"{name}.differ") - F.col("single") - F.col("place")).alias(f"{name}_left"))
+
+    needed = F.expr("(x.excess + y.excess) / 18")
+    return rewritten(first(9, "x").join(first(4, "y"), ["hub", "shingle"]).where(
+        F.expr("x.root <> y.root and (x.excess < y.excess or x.excess = y.excess and x.node < y.node)")
+        & (F.expr("least(x.n, y.n)") >= SIMILAR * F.expr("greatest(x.n, y.n)"))
+        & (F.least("x_left", "y_left") >= needed)).select(
+        F.col("x.node").alias("node"), F.col("y.node").alias("hub")).distinct())
 
 
 def link_similar(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``a`` and ``b``: each text that is linked to others, but the smallest node of its
     group, and that node.
 
-    Texts with a key in common are first compared with one hub.  A key whose other
-    texts then lie in one group is done.  What is still apart may belong to families that
-    share much but not enough, so rare shingles find the next pairs.  Texts with few
-    of these go on to further hubs, ever more at a time, until all keys are done.  So
-    every pair with a common key is compared, ruled out by its rare shingles, or in one
-    group already.
+    Texts with a key in common are first compared with one hub, the most typical of
+    them.  A key whose texts then lie in one group is done.  Where other texts are left,
+    one of these is the next hub, as long as that joins many groups.  The rest is compared
+    where texts differ from their first hub in the same way.  So every pair with a common
+    key is compared, ruled out by its differences, or in one group already.
     """
     with loop_tables(docs.sparkSession) as rewritten:
         rows = texts.select("node", F.explode("keys").alias("key"))
         shared = rewritten(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-        keys = rewritten(join_spread(rows, shared, ["key"]).select(
-            "key", "node", F.lit(True).alias("hub"), F.col("node").alias("root"),
-            F.lit(None).cast("bigint").alias("main")))
+        keys = rewritten(join_spread(rows, shared, ["key"]).select("key", "node"))
         nodes = rewritten(texts.join(keys.select("node").distinct(), "node").select("node", "digest", "some_id"))
         held = rewritten(shingle_sets(matching(docs, nodes.select(F.col("some_id").alias("doc_id"))))
                        .join(nodes, "digest").select("node", "held"))
-        groups, turn = None, 0
-        while groups is None or not keys.isEmpty():
-            turn += 1
-            if turn == 2:
-                roots = rewritten(keys.select("node", "root").distinct())
-                pairs, left = by_rare_shingles(held.join(roots, "node"), rewritten)
-                keys = rewritten(keys.drop("hub").join(left, "node"))
-            else:
-                met = with_hubs(keys, 1 if turn == 1 else HUBS << turn, rewritten)
-                is_hub = F.array_contains("hubs.node", F.col("node"))
-                others = F.filter("hubs", lambda hub: (hub.root != F.col("root"))
-                                  & ((F.col("node") > hub.node) | ~is_hub))
-                pairs = rewritten(met.select("node", F.explode(others).alias("other"))
-                                .select("node", F.col("other.node").alias("hub")).distinct())
-                keys = rewritten(met.where(~is_hub).drop("hubs"))
-            found = rewritten(overlapping(pairs, held, rewritten))
-            if groups is None or not found.isEmpty():
-                groups = rewritten(components(found if groups is None else groups.unionByName(found)))
-                keys = rewritten(keys.drop("root").join(
-                    groups.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
-                    .withColumn("root", F.coalesce("root", "node")))
-            apart = rewritten(keys.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("hub").alias("hub"))
-                            .groupBy("key").agg(F.count("*").alias("roots"), F.max("hub").alias("more"),
-                                                F.max_by("root", "n").alias("main"))
-                            .where("roots > 1 and more").select("key", "main"))
-            keys = rewritten(join_spread(keys.drop("main"), apart, ["key"]))
-        return settled(groups)
+        keys = rewritten(keys.join(own_shares(held), "node").select(
+            "key", "node", "own", F.col("node").alias("root"), F.lit(None).cast("bigint").alias("main"),
+            F.lit(None).cast("bigint").alias("first")))
+        groups, before, apart = None, math.inf, keys.count()
+        while apart and apart <= JOINED * before:
+            typical = F.min(F.struct("own", F.xxhash64("node"), "node", "root"))
+            hubs = rewritten(keys.where("main is null or root <> main").groupBy("key").agg(typical.alias("hub"))
+                           .select("key", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")))
+            met = rewritten(join_spread(keys, hubs, ["key"]).withColumn("first", F.coalesce("first", "hub")))
+            # The first hub meets all texts of its key, later ones those outside the main group.
+            pairs = rewritten(met.where("root <> hub_root and (main is null or root <> main)")
+                            .select("node", "hub").distinct())
+            groups = joined(groups, overlapping(pairs, held, rewritten), rewritten)
+            keys = rewritten(met.drop("root", "main", "hub", "hub_root").join(
+                groups.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
+                .withColumn("root", F.coalesce("root", "node")))
+            mains = rewritten(keys.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+                F.count("*").alias("roots"), F.max_by("root", "n").alias("main")).where("roots > 1"))
+            keys = rewritten(join_spread(keys, mains.select("key", "main"), ["key"]))
+            before, apart = apart, mains.agg(F.coalesce(F.sum("roots"), F.lit(0))).first()[0]
+        if apart:
+            family = rewritten(keys.where("node <> first").select(
+                "node", "root", F.col("first").alias("hub")).distinct())
+            pairs = by_differences(family, held, rewritten)
+            groups = joined(groups, overlapping(pairs, held, rewritten), rewritten)
+        return settled(texts.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+                       if groups is None else groups)
+
+
+def joined(groups: DataFrame | None, links: DataFrame, rewritten: Rewriter) -> DataFrame:
+    """The groups, as ``components`` returns them, after further links."""
+    return rewritten(components(links if groups is None else groups.unionByName(links)))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -269,6 +270,35 @@ def test_near_copies(docs, empty):
     assert near_dedup.find_near_copies(empty).isEmpty()
 
 
+def test_near_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    # Made up for the test: copies of one text with up to six words changed, so that most
+    # share their keys, but many are not similar enough.
+    rng = random.Random(3)
+    texts = []
+    for i in range(240):
+        words = [f"word{n}" for n in range(150)]
+        for at in rng.sample(range(150), i % 7):
+            words[at] = f"changed{rng.randrange(10**9) if i % 3 else at}"
+        texts.append(" ".join(words))
+    compared, overlapping = [], near_dedup.overlapping
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return overlapping(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "overlapping", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.keep_id for r in near_dedup.find_near_copies(docs).collect()}
+    sets = [{tuple(w[i:i + 5]) for i in range(146)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            root = [root[b] if r == root[a] else r for r in root]
+    keep = {r: max(i for i, other in enumerate(root) if other == r) for r in set(root)}
+    assert found == {i: keep[r] for i, r in enumerate(root)}
+    assert len(keep) > 20 and sum(compared) < 10 * len(texts)
+
+
 def near_pair(rng, shared, own):
     """Two texts of 20-word passages, ``shared`` of them in both and ``own`` in each alone."""
     common = [sentence(rng, 20) for _ in range(shared)]
