@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tabloom.operators import models
 from tabloom.operators.models import (class_probability, data_version, load_pipeline, save_model,
                                       training_partitions, weighted_rows)
 from tabloom.plans import churn_model, click_model, clicks, flower_model, rul_model
@@ -224,6 +225,13 @@ def test_equal_rows_are_learned_once_with_their_number(spark):
     assert [r.weight for r in weighted_rows(rows, least=3).collect()] == [1.0] * 3
 
 
+def test_tasks_that_merge_equal_rows_grow_with_the_data(spark, monkeypatch):
+    monkeypatch.setattr(models, "MERGED_BYTES", 800)
+    rows = spark.range(4000).select(F.col("id").cast("double").alias("code"))
+    weighted = weighted_rows(rows, least=2)
+    assert weighted.count() == 4000 and weighted.rdd.getNumPartitions() == 40
+
+
 def test_passes_over_training_rows_start_few_tasks():
     assert training_partitions(4_000, 7) == 2
     assert training_partitions(415_000, 7) == 8
