@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabloom.operators import models
+from tabloom.operators.lifecycle import CountMismatch
 from tabloom.operators.models import (class_probability, data_version, load_pipeline, save_model,
                                       training_partitions, weighted_rows)
 from tabloom.plans import churn_model, click_model, clicks, flower_model, rul_model
@@ -241,3 +242,38 @@ def test_passes_over_training_rows_start_few_tasks():
 def test_fits_that_run_at_once_need_fewer_tasks_each():
     assert training_partitions(415_000, 7, alone=False) == 3
     assert training_partitions(25_000_000, 7, alone=False) < 50
+
+
+@pytest.fixture
+def small_rul_job(spark, monkeypatch):
+    """Made-up readings of 12 engines, a one-setting grid, and a record of the fits on all rows."""
+    for name, value in {"TREES": 3, "DEPTH": 2, "GRID_ITERATIONS": [3], "GRID_DEPTHS": [2],
+                        "GRID_STEPS": [0.1], "GRID": [(3, 2, 0.1)]}.items():
+        monkeypatch.setattr(rul_model, name, value)
+    fits, fit = [], rul_model.fit
+
+    def counted(train, trees=3, depth=2, step=0.1):
+        fits.append((trees, depth, step))
+        return fit(train, trees=trees, depth=depth, step=step)
+
+    monkeypatch.setattr(rul_model, "fit", counted)
+    readings = spark.range(240).select(
+        (F.col("id") % 12).alias("id"), (F.col("id") / 12).cast("int").alias("cycle"),
+        *[(F.col("id") % k).cast("double").alias(s) for k, s in ((5, "s9"), (7, "s11"), (3, "s14"), (11, "s15"))])
+    return readings, fits
+
+
+def test_rul_job_trains_the_same_model_once(spark, small_rul_job, tmp_path):
+    readings, fits = small_rul_job
+    truths = spark.range(1, 13).select(F.col("id").alias("line"), F.col("id").cast("int").alias("RUL"))
+    row = rul_model.run_rul_job(spark, readings, readings, truths, str(tmp_path / "rul")).first()
+    assert (row.train_rows, row.test_engines, row.best_max_iter) == (240, 12, 3)
+    assert fits == [(3, 2, 0.1)] and row.rmse == row.tuned_rmse
+
+
+def test_rul_job_pairs_engines_before_it_trains(spark, small_rul_job, tmp_path):
+    readings, fits = small_rul_job
+    truths = spark.range(1, 12).select(F.col("id").alias("line"), F.col("id").cast("int").alias("RUL"))
+    with pytest.raises(CountMismatch):
+        rul_model.run_rul_job(spark, readings, readings, truths, str(tmp_path / "rul"))
+    assert fits == []
